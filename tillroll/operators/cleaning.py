@@ -42,6 +42,14 @@ RETURN_COLUMNS = ("return_id", "order_id", "return_date", "reason", "refunded_am
 
 MISSING_KEY = "missing_key"
 
+# Logical table -> (primary key, clean columns).
+TABLE_SHAPES = {
+    "customers": ("customer_id", CUSTOMER_COLUMNS),
+    "products": ("product_id", PRODUCT_COLUMNS),
+    "orders": ("order_id", ORDER_COLUMNS),
+    "returns": ("return_id", RETURN_COLUMNS),
+}
+
 
 @dataclass(frozen=True)
 class Cleaned:
@@ -60,6 +68,14 @@ def _reject_reason(key: str, invalid: Column, issue_type: str) -> Column:
             .when(F.coalesce(invalid, F.lit(True)), F.lit(issue_type)))
 
 
+def finish_cleaning(table_name: str, flagged: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> Cleaned:
+    """Clean table and quarantine from an already flagged table of one of
+    the four logical tables (for example one read back from staging)."""
+    key, columns = TABLE_SHAPES[table_name]
+    enrich = with_order_economics if table_name == "orders" else None
+    return _finish(table_name, key, flagged, columns, order_by, enrich)
+
+
 def _finish(table_name: str, key: str, flagged: DataFrame, columns: Sequence[str],
             order_by: Sequence[str], enrich=None) -> Cleaned:
     accepted = keep_first(flagged.filter(F.col(REJECT).isNull()), [key], list(order_by))
@@ -130,17 +146,22 @@ def clean_orders(raw: DataFrame, customers: DataFrame, products: DataFrame,
     return _finish("orders", "order_id", flagged, ORDER_COLUMNS, order_by, enrich=with_order_economics)
 
 
-def clean_returns(raw: DataFrame, orders: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> Cleaned:
-    """Reject rows without id, date or refund, or whose order is not a clean
-    order; keep the first accepted row per return_id."""
+def flag_returns(raw: DataFrame, orders: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """Standardised return rows with a rejection reason; ``orders`` needs
+    ``order_id``, unique per key."""
     std = standardized_returns(raw, order_by)
     known_orders = orders.select("order_id", F.lit(True).alias("_order_found"))
     joined = std.join(known_orders, "order_id", "left")
     invalid = (F.col("return_date").isNull() | F.col("refunded_amount").isNull()
                | F.col("_order_found").isNull())
-    flagged = (joined.withColumn(REJECT, _reject_reason("return_id", invalid, "invalid_return_or_missing_order"))
-               .drop("_order_found"))
-    return _finish("returns", "return_id", flagged, RETURN_COLUMNS, order_by)
+    return (joined.withColumn(REJECT, _reject_reason("return_id", invalid, "invalid_return_or_missing_order"))
+            .drop("_order_found"))
+
+
+def clean_returns(raw: DataFrame, orders: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> Cleaned:
+    """Reject rows without id, date or refund, or whose order is not a clean
+    order; keep the first accepted row per return_id."""
+    return _finish("returns", "return_id", flag_returns(raw, orders, order_by), RETURN_COLUMNS, order_by)
 
 
 def clean_all(raw: Mapping[str, DataFrame], order_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, Cleaned]:

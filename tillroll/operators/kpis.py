@@ -30,7 +30,8 @@ def executive_overview(orders: DataFrame, returns: DataFrame) -> DataFrame:
         F.sum("gross_profit").alias("gp"),
     )
     r = returns.agg(F.sum("refunded_amount").alias("refund"), F.count(F.lit(1)).alias("return_rows"))
-    return o.crossJoin(r).select(
+    # Both sides are single global aggregates: join their one row each.
+    return o.withColumn("_one", F.lit(1)).join(r.withColumn("_one", F.lit(1)), "_one").select(
         money(F.coalesce(F.col("rev"), F.lit(0))).alias("total_revenue"),
         F.col("total_orders"),
         F.col("total_customers"),
