@@ -142,7 +142,8 @@ def _record(spark: SparkSession, record: DataFrame, status: str | None = None) -
 
 def _score_and_log(spark: SparkSession, layout: JobLayout, mode: str, raw: Mapping[str, DataFrame],
                    cleaned: Mapping[str, Cleaned], contract: DataFrame, loaded: DataFrame, warehouse: Warehouse,
-                   started_at: datetime, finished_at: datetime | None, minimum) -> DataFrame:
+                   started_at: datetime, finished_at: datetime | None, minimum,
+                   raise_on_failure: bool = True) -> DataFrame:
     clean = {t: c.clean for t, c in cleaned.items()}
     for name, df in kpi_tables(warehouse.tables()).items():
         write_csv(df, layout.export(name))
@@ -159,7 +160,10 @@ def _score_and_log(spark: SparkSession, layout: JobLayout, mode: str, raw: Mappi
     warehouse.upsert_run(record)
     failures = health_failures(spark, layout, minimum).collect()
     if failures:
-        warehouse.upsert_run(_record(spark, record, "failed"))
+        failed = _record(spark, record, "failed")
+        warehouse.upsert_run(failed)
+        if not raise_on_failure:
+            return failed
         raise HealthCheckFailed("Health checks failed: " + ", ".join(f"{r.check}:{r.subject}" for r in failures))
     return record
 
@@ -181,13 +185,15 @@ def full_run(spark: SparkSession, raw: Mapping[str, DataFrame], rules, root: str
 
 
 def incremental_run(spark: SparkSession, batch: Mapping[str, DataFrame], rules, root: str, started_at: datetime,
-                    finished_at: datetime | None = None, minimum=DEFAULT_MINIMUM_SCORE) -> DataFrame:
+                    finished_at: datetime | None = None, minimum=DEFAULT_MINIMUM_SCORE,
+                    raise_on_failure: bool = True) -> DataFrame:
     """Incremental mode: append only clean batch rows with unseen keys.
 
     The batch is validated and cleaned on its own (children against the
     batch's clean parents); KPI exports cover the whole warehouse, quality
     metrics the batch.  Returns per table: raw_rows, clean_rows, loaded_rows
-    and warehouse_rows after the run.
+    and warehouse_rows after the run.  A failed health gate records the run
+    as failed and raises, unless ``raise_on_failure`` is false.
     """
     rule_list = load_rules(rules)
     assert_required_columns(batch, rule_list)
@@ -199,7 +205,7 @@ def incremental_run(spark: SparkSession, batch: Mapping[str, DataFrame], rules,
     warehouse = Warehouse(spark, layout.warehouse)
     loaded = warehouse.load_incremental({t: c.clean for t, c in cleaned.items()})
     _score_and_log(spark, layout, "incremental", batch, cleaned, contract, loaded, warehouse, started_at,
-                   finished_at, minimum)
+                   finished_at, minimum, raise_on_failure)
     counts = table_counts(batch, {t: c.clean for t, c in cleaned.items()}, loaded)
     stored = [warehouse.read(t).agg(F.count(F.lit(1)).alias("warehouse_rows"))
               .select(F.lit(t).alias("table_name"), "warehouse_rows") for t in TABLE_SCHEMAS]
