@@ -70,7 +70,12 @@ def test_duplicate_key_law(spark, odd_dir):
     d = RetailData.from_dir(spark, odd_dir, staged=False)
     rules = ct.load_rules(d.rules)
     dups = ct.contract_issues(d.raw, rules, ["duplicate_key"])
-    for table, key in (("customers", "customer_id"), ("orders", "order_id"), ("returns", "return_id")):
+    keyed = {r.table_name: r.column_name for r in rules if r.rule_type == ct.UNIQUE_KEY and r.column_name}
+    # A unique-key rule without a column checks nothing.
+    for table in set(d.raw) - set(keyed):
+        assert dups.filter(F.col("table_name") == table).count() == 0
+    assert keyed
+    for table, key in keyed.items():
         raw = d.raw[table]
         distinct = raw.select(normalize_id_or_empty(F.col(key))).distinct().count()
         assert dups.filter(F.col("table_name") == table).count() == raw.count() - distinct

@@ -113,7 +113,7 @@ def missing_required_columns(tables: Mapping[str, DataFrame], rules: Sequence[Ru
     for table, df in tables.items():
         present = set(df.columns)
         for r in rules_for(rules, table, REQUIRED_COLUMNS):
-            for name in sorted(set(r.value_list or ()) - present):
+            for name in sorted({v for v in (r.value_list or ()) if v is not None} - present):
                 missing.append((table, name))
     return sorted(set(missing))
 
@@ -175,7 +175,7 @@ def _row_rule_issues(rule: Rule, checks: set[str]) -> list[tuple[str, str, str,
     c = rule.column_name
     raw = F.col(c).cast("string")
     out: list[tuple[str, str, str, Column]] = []
-    if rule.rule_type == ID_PATTERN and "id_pattern" in checks:
+    if rule.rule_type == ID_PATTERN and "id_pattern" in checks and rule.pattern is not None:
         matches = raw.rlike(f"(?iU)^(?:{rule.pattern})")
         out.append(("invalid_id_format", c, f"Expected pattern {rule.pattern}", ~F.coalesce(matches, F.lit(False))))
     elif rule.rule_type == DATE_RANGE:
@@ -194,10 +194,10 @@ def _row_rule_issues(rule: Rule, checks: set[str]) -> list[tuple[str, str, str,
             out.append(("invalid_numeric", c, NUMERIC_PARSE_DETAIL, numeric_text(raw).isNull()))
         if "numeric_range" in checks:
             out.extend((issue, c, detail, cond) for issue, detail, cond in _bound_issues(rule, raw))
-    elif rule.rule_type == ALLOWED_VALUES and "allowed_values" in checks:
-        allowed = [v.lower() for v in (rule.value_list or ())]
+    elif rule.rule_type == ALLOWED_VALUES and "allowed_values" in checks and rule.value_list is not None:
+        allowed = [v.lower() for v in rule.value_list if v is not None]
         value = F.lower(strip_ws(F.coalesce(raw, F.lit(""))))
-        detail = "Allowed: " + ", ".join(rule.value_list or ())
+        detail = "Allowed: " + ", ".join(v for v in rule.value_list if v is not None)
         out.append(("invalid_allowed_value", c, detail, ~value.isin(allowed)))
     return out
 

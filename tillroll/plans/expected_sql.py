@@ -1,13 +1,279 @@
 """DuckDB SQL stating what some jobs return, used to test them.
 
 Each statement reads the raw tables as views under their stored names
-(``raw_customers``, ``raw_products``, ``raw_orders``, ``raw_returns``,
-``order_feed``, ``contract_rules``).
+(``raw_customers``, ``raw_products``, ``raw_orders``, ``raw_returns``) and
+restates the rules independently of the Spark code: the same white-space
+set, date layouts, numeric syntax and half-up rounding.  DuckDB divides
+decimals as doubles, so ratios are computed on unscaled integers
+(``floor((2|n|·10^k + |d|) / (2|d|))``) and turned back into decimals.
 """
 
 from __future__ import annotations
 
+from tillroll.functions.text import WHITESPACE_CHARS
+
+_TIME = r"([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?"
+_CASED = r"[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+"
+_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+
+
+def _strip(c: str) -> str:
+    return f"trim({c}, '{WHITESPACE_CHARS}')"
+
+
+def _nid(c: str) -> str:
+    return f"upper(nullif({_strip(c)}, ''))"
+
+
+def _label(c: str, fallback: str) -> str:
+    v = f"coalesce(nullif({_strip(c)}, ''), '{fallback}')"
+    return (f"array_to_string(list_transform(regexp_extract_all({v}, '{_CASED}'), "
+            f"lambda x: upper(x[1]) || lower(x[2:])), '')")
+
+
+def _ymd(y: str, m: str, d: str) -> str:
+    return (f"CASE WHEN CAST({y} AS INTEGER) > 0 THEN "
+            f"TRY_CAST({y} || '-' || lpad({m}, 2, '0') || '-' || lpad({d}, 2, '0') AS DATE) END")
+
+
+def _date(c: str) -> str:
+    s = _strip(c)
+    parts = []
+    for regex, order in ((r"(\d{4})-(\d{1,2})-(\d{1,2})", (1, 2, 3)), (r"(\d{4})/(\d{1,2})/(\d{1,2})", (1, 2, 3)),
+                         (r"(\d{4})(\d{2})(\d{2})", (1, 2, 3)), (r"(\d{4})-(\d{2})-(\d{2})[T ]" + _TIME, (1, 2, 3)),
+                         (r"(\d{1,2})/(\d{1,2})/(\d{4})", (3, 1, 2)), (r"(\d{1,2})/(\d{1,2})/(\d{4})", (3, 2, 1))):
+        g = [f"regexp_extract({s}, '^{regex}$', {i})" for i in order]
+        parts.append(f"CASE WHEN regexp_full_match({s}, '{regex}') THEN {_ymd(*g)} END")
+    return "coalesce(" + ", ".join(parts) + ")"
+
+
+def _dec(c: str, dtype: str) -> str:
+    s = _strip(c)
+    return f"CASE WHEN regexp_full_match({s}, '{_NUMBER}') THEN TRY_CAST({s} AS {dtype}) END"
+
+
+def _unscaled(expr: str) -> str:
+    # A decimal printed with its full scale, without the point, is its unscaled integer.
+    return f"CAST(replace(CAST({expr} AS VARCHAR), '.', '') AS HUGEINT)"
+
+
+def _ratio(n: str, d: str, places: int, n_scale: int, d_scale: int) -> str:
+    """Half-up n/d to ``places`` for decimals of the given scales (0 for integers)."""
+    top = _unscaled(n) if n_scale else f"CAST({n} AS HUGEINT)"
+    bottom = _unscaled(d) if d_scale else f"CAST({d} AS HUGEINT)"
+    # Bring both to the same scale.
+    if n_scale < d_scale:
+        top = f"({top} * {10 ** (d_scale - n_scale)})"
+    elif d_scale < n_scale:
+        bottom = f"({bottom} * {10 ** (n_scale - d_scale)})"
+    q = f"((2 * abs({top}) * {10 ** places} + abs({bottom})) // (2 * abs({bottom})))"
+    signed = f"(CASE WHEN ({top} < 0) <> ({bottom} < 0) THEN -{q} ELSE {q} END)"
+    unit = "0." + "0" * (places - 1) + "1"
+    return (f"(CASE WHEN {bottom} = 0 OR {bottom} IS NULL THEN NULL ELSE "
+            f"CAST(CAST({signed} AS DECIMAL(38,0)) * CAST({unit} AS DECIMAL({places},{places})) "
+            f"AS DECIMAL(38,{places})) END)")
+
+
+def _keep_first(source: str, key: str) -> str:
+    return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY line_seq) AS rn "
+            f"FROM {source} WHERE reject IS NULL) WHERE rn = 1")
+
+
+def clean_tables_sql() -> str:
+    """A WITH clause defining c_flag, p_flag, o_flag, r_flag and the four
+    clean tables, with the orders economics computed exactly."""
+    revenue = "(o.quantity * o.unit_price * CAST(1 - o.discount AS DECIMAL(9,4)))"
+    cost = "(o.unit_cost * o.quantity)"
+    return f"""
+WITH c_std AS (
+  SELECT {_nid('customer_id')} AS customer_id, {_label('customer_name', 'Unknown Customer')} AS customer_name,
+         {_label('segment', 'Unknown')} AS segment, {_label('country', 'Unknown')} AS country,
+         {_label('city', 'Unknown')} AS city, {_date('signup_date')} AS signup_date, line_seq
+  FROM raw_customers),
+c_flag AS (
+  SELECT *, CASE WHEN customer_id IS NULL THEN 'missing_key' WHEN signup_date IS NULL THEN 'invalid_signup_date' END
+         AS reject FROM c_std),
+clean_customers AS (SELECT customer_id, customer_name, segment, country, city, signup_date
+                    FROM ({_keep_first('c_flag', 'customer_id')})),
+p_std AS (
+  SELECT {_nid('product_id')} AS product_id, {_label('product_name', 'Unknown Product')} AS product_name,
+         {_label('category', 'Uncategorized')} AS category, {_dec('unit_cost', 'DECIMAL(14,4)')} AS unit_cost,
+         {_dec('unit_price', 'DECIMAL(14,4)')} AS unit_price, line_seq
+  FROM raw_products),
+p_flag AS (
+  SELECT *, CASE WHEN product_id IS NULL THEN 'missing_key'
+                 WHEN unit_cost IS NULL OR unit_price IS NULL OR unit_price <= 0 THEN 'invalid_price_or_cost' END
+         AS reject FROM p_std),
+clean_products AS (SELECT product_id, product_name, category, unit_cost, unit_price
+                   FROM ({_keep_first('p_flag', 'product_id')})),
+o_std AS (
+  SELECT {_nid('order_id')} AS order_id, {_date('order_date')} AS order_date, {_nid('customer_id')} AS customer_id,
+         {_nid('product_id')} AS product_id, {_dec('quantity', 'DECIMAL(12,3)')} AS quantity,
+         coalesce({_dec('discount', 'DECIMAL(8,4)')}, CAST(0 AS DECIMAL(8,4))) AS discount,
+         {_dec('unit_price', 'DECIMAL(14,4)')} AS unit_price, {_label('status', 'Completed')} AS status, line_seq
+  FROM raw_orders),
+o_flag AS (
+  SELECT o.*, p.unit_cost,
+         CASE WHEN o.order_id IS NULL THEN 'missing_key'
+              WHEN o.order_date IS NULL OR o.quantity IS NULL OR o.quantity <= 0 OR o.unit_price IS NULL
+                   OR c.customer_id IS NULL OR p.product_id IS NULL THEN 'invalid_order_or_missing_dimension' END
+         AS reject
+  FROM o_std o LEFT JOIN clean_customers c ON o.customer_id = c.customer_id
+               LEFT JOIN clean_products p ON o.product_id = p.product_id),
+o_econ AS (
+  SELECT o.*, strftime(o.order_date, '%Y-%m') AS order_month,
+         CAST(round({revenue}, 4) AS DECIMAL(18,4)) AS revenue, CAST(round({cost}, 4) AS DECIMAL(18,4)) AS cost,
+         CAST(round({revenue} - {cost}, 4) AS DECIMAL(18,4)) AS gross_profit,
+         CAST({_ratio(f'CAST({revenue} - {cost} AS DECIMAL(38,11))', f'CAST({revenue} AS DECIMAL(38,11))', 4, 11, 11)}
+              AS DECIMAL(18,4)) AS margin
+  FROM o_flag o),
+clean_orders AS (
+  SELECT order_id, order_date, order_month, customer_id, product_id, quantity, discount, unit_price, revenue, cost,
+         gross_profit, margin, status
+  FROM ({_keep_first('o_econ', 'order_id')})),
+r_std AS (
+  SELECT {_nid('return_id')} AS return_id, {_nid('order_id')} AS order_id, {_date('return_date')} AS return_date,
+         {_label('reason', 'Unknown')} AS reason, {_dec('refunded_amount', 'DECIMAL(18,4)')} AS refunded_amount,
+         line_seq
+  FROM raw_returns),
+r_flag AS (
+  SELECT r.*, CASE WHEN r.return_id IS NULL THEN 'missing_key'
+                   WHEN r.return_date IS NULL OR r.refunded_amount IS NULL OR o.order_id IS NULL
+                        THEN 'invalid_return_or_missing_order' END AS reject
+  FROM r_std r LEFT JOIN (SELECT order_id FROM clean_orders) o ON r.order_id = o.order_id),
+clean_returns AS (SELECT return_id, order_id, return_date, reason, refunded_amount
+                  FROM ({_keep_first('r_flag', 'return_id')}))
+"""
+
+
+def _money(expr: str) -> str:
+    return f"CAST(round({expr}, 2) AS DECIMAL(38,2))"
+
+
+EXECUTIVE_OVERVIEW = """
+SELECT {rev} AS total_revenue, o.n AS total_orders, o.customers AS total_customers,
+       {aov} AS average_order_value, {gp} AS gross_profit, {margin} AS gross_margin,
+       {refund} AS refunded_amount, {rate} AS return_rate
+FROM (SELECT sum(revenue) AS rev, CAST(count(order_id) AS BIGINT) AS n,
+             CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, sum(gross_profit) AS gp FROM clean_orders) o,
+     (SELECT sum(refunded_amount) AS refund, CAST(count(*) AS BIGINT) AS n FROM clean_returns) r
+""".format(rev=_money("coalesce(o.rev, 0)"), aov=_ratio("o.rev", "o.n", 2, 4, 0),
+           gp=_money("coalesce(o.gp, 0)"), margin=_ratio("o.gp", "o.rev", 4, 4, 4),
+           refund=_money("coalesce(r.refund, 0)"), rate=_ratio("r.n", "o.n", 4, 0, 0))
+
+MONTHLY_REVENUE = """
+SELECT order_month, {rev} AS revenue, n AS orders, {aov} AS average_order_value, {growth} AS monthly_growth
+FROM (SELECT order_month, sum(revenue) AS rev, CAST(count(*) AS BIGINT) AS n,
+             lag(sum(revenue)) OVER (ORDER BY order_month) AS prev
+      FROM clean_orders GROUP BY order_month)
+ORDER BY order_month
+""".format(rev=_money("rev"), aov=_ratio("rev", "n", 2, 4, 0), growth=_ratio("rev - prev", "prev", 4, 4, 4))
+
+PRODUCT_PERFORMANCE = """
+SELECT p.product_id, p.product_name, p.category, CAST(m.units AS DECIMAL(38,3)) AS units_sold,
+       {rev} AS revenue, {gp} AS gross_profit, {margin} AS gross_margin
+FROM (SELECT product_id, sum(quantity) AS units, sum(revenue) AS rev, sum(gross_profit) AS gp
+      FROM clean_orders GROUP BY product_id) m
+JOIN clean_products p ON m.product_id = p.product_id
+ORDER BY revenue DESC, product_id
+""".format(rev=_money("m.rev"), gp=_money("m.gp"), margin=_ratio("m.gp", "m.rev", 4, 4, 4))
+
+CUSTOMER_ANALYSIS = """
+SELECT c.customer_id, c.customer_name, c.segment, c.country, c.city, m.n AS orders, {rev} AS revenue,
+       {aov} AS average_order_value, CAST(CASE WHEN m.n > 1 THEN 1 ELSE 0 END AS INTEGER) AS repeat_customer
+FROM (SELECT customer_id, CAST(count(*) AS BIGINT) AS n, sum(revenue) AS rev FROM clean_orders GROUP BY customer_id) m
+JOIN clean_customers c ON m.customer_id = c.customer_id
+ORDER BY revenue DESC, customer_id
+""".format(rev=_money("m.rev"), aov=_ratio("m.rev", "m.n", 2, 4, 0))
+
+RETURNS_QUALITY = """
+SELECT p.category, r.reason, CAST(count(*) AS BIGINT) AS returns, {refund} AS refunded_amount
+FROM clean_returns r JOIN clean_orders o ON r.order_id = o.order_id JOIN clean_products p ON o.product_id = p.product_id
+GROUP BY p.category, r.reason
+ORDER BY refunded_amount DESC, category, reason
+""".format(refund=_money("sum(r.refunded_amount)"))
+
+QUARANTINE_ROWS = """
+SELECT table_name, reject AS issue_type, coalesce(key, CAST(line_seq AS VARCHAR)) AS row_reference,
+       '' AS column_name, '' AS issue_detail, 'cleaning' AS issue_source
+FROM (SELECT 'customers' AS table_name, reject, customer_id AS key, line_seq FROM c_flag
+      UNION ALL SELECT 'products', reject, product_id, line_seq FROM p_flag
+      UNION ALL SELECT 'orders', reject, order_id, line_seq FROM o_flag
+      UNION ALL SELECT 'returns', reject, return_id, line_seq FROM r_flag)
+WHERE reject IS NOT NULL
+"""
+
+ORDER_ECONOMICS = """
+SELECT line_seq, order_month, revenue, cost, gross_profit, margin
+FROM o_econ WHERE unit_cost IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL
+"""
+
+INT_ORDER_LINES = """
+SELECT o.*, c.customer_name, c.segment, c.country, c.city, p.product_name, p.category
+FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id
+JOIN clean_products p ON o.product_id = p.product_id
+"""
+
+MART_CUSTOMER_SEGMENTS = """
+SELECT segment, country, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, {rev} AS revenue, {rpc} AS revenue_per_customer
+FROM ({lines}) GROUP BY segment, country
+""".format(rev=_money("sum(revenue)"), rpc=_ratio("sum(revenue)", "count(DISTINCT customer_id)", 2, 4, 0),
+           lines=INT_ORDER_LINES)
+
+# Queries over raw rows only (no cleaning chain needed).
+NORMALIZE_IDS = f"""
+SELECT line_seq, {_nid('order_id')} AS order_id, {_nid('customer_id')} AS customer_id,
+       {_nid('product_id')} AS product_id FROM raw_orders
+"""
+
+STANDARDIZE_DATES = f"SELECT line_seq, order_date AS raw_date, {_date('order_date')} AS order_date FROM raw_orders"
+
+STANDARDIZE_TEXT = f"""
+SELECT line_seq, {_label('customer_name', 'Unknown Customer')} AS customer_name, {_label('segment', 'Unknown')} AS segment,
+       {_label('country', 'Unknown')} AS country, {_label('city', 'Unknown')} AS city FROM raw_customers
+"""
+
+COERCE_NUMERICS = f"""
+SELECT line_seq, {_dec('quantity', 'DECIMAL(12,3)')} AS quantity,
+       coalesce({_dec('discount', 'DECIMAL(8,4)')}, CAST(0 AS DECIMAL(8,4))) AS discount,
+       {_dec('unit_price', 'DECIMAL(14,4)')} AS unit_price FROM raw_orders
+"""
+
+DEDUP_KEEP_FIRST = f"""
+SELECT line_seq, customer_id, customer_name, segment, country, city, signup_date
+FROM (SELECT * REPLACE ({_nid('customer_id')} AS customer_id),
+             row_number() OVER (PARTITION BY {_nid('customer_id')} ORDER BY line_seq) AS rn FROM raw_customers)
+WHERE rn = 1
+"""
+
+_OVER_CLEAN = {
+    "clean_customers": "SELECT * FROM clean_customers",
+    "clean_products": "SELECT * FROM clean_products",
+    "clean_orders": "SELECT * FROM clean_orders",
+    "clean_returns": "SELECT * FROM clean_returns",
+    "quarantine_rows": QUARANTINE_ROWS,
+    "order_economics": ORDER_ECONOMICS,
+    "executive_overview": EXECUTIVE_OVERVIEW,
+    "monthly_revenue": MONTHLY_REVENUE,
+    "product_performance": PRODUCT_PERFORMANCE,
+    "customer_analysis": CUSTOMER_ANALYSIS,
+    "returns_quality": RETURNS_QUALITY,
+    "int_order_lines": INT_ORDER_LINES,
+    "mart_customer_segments": MART_CUSTOMER_SEGMENTS,
+}
+_OVER_RAW = {
+    "normalize_ids": NORMALIZE_IDS,
+    "standardize_dates": STANDARDIZE_DATES,
+    "standardize_text": STANDARDIZE_TEXT,
+    "coerce_numerics": COERCE_NUMERICS,
+    "dedup_keep_first": DEDUP_KEEP_FIRST,
+}
+
 
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its expected result."""
-    return {}
+    prefix = clean_tables_sql()
+    out = {name: prefix + body for name, body in _OVER_CLEAN.items()}
+    out.update(_OVER_RAW)
+    return out
