@@ -21,7 +21,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import normalize_id_or_empty, numeric_text, parse_date, parse_double, parse_exact, strip_ws
+from tillroll.functions import normalize_id_or_empty, numeric_text, parse_date, strip_ws
+from tillroll.functions.numbers import EXACT_DECIMAL
 from tillroll.operators.dedup import later_duplicates, row_reference
 
 CONTRACT_ISSUE_COLUMNS = ("table_name", "issue_type", "row_reference", "column_name", "issue_detail")
@@ -142,44 +143,31 @@ def _float_text(value: str) -> str:
     return repr(float(value))
 
 
-def _bound_issues(rule: Rule, raw: Column) -> list[tuple[str, str, Column]]:
-    """(issue_type, detail, condition) for a numeric range rule."""
-    exact = parse_exact(raw)
-    approx = parse_double(raw)
-    out = []
-    for bound, inclusive, issue, word, below in (
-        (rule.min_value, rule.inclusive_min, "numeric_below_min", "Minimum", True),
-        (rule.max_value, rule.inclusive_max, "numeric_above_max", "Maximum", False),
-    ):
-        if bound is None:
-            continue
-        inclusive = True if inclusive is None else inclusive
-        b_exact = F.lit(bound).cast("decimal(38,18)")
-        b_approx = F.lit(float(bound))
-
-        def outside(v: Column, b: Column) -> Column:
-            if below:
-                return v < b if inclusive else v <= b
-            return v > b if inclusive else v >= b
-
-        # Exact comparison; a number too large for the exact type falls back
-        # to a double comparison, which is exact at that magnitude.
-        cond = F.when(exact.isNotNull(), outside(exact, b_exact)).otherwise(outside(approx, b_approx))
-        out.append((issue, f"{word} {_float_text(bound)}", F.coalesce(cond, F.lit(False))))
-    return out
+def _outside(value: Column, bound: Column, inclusive: bool, below: bool) -> Column:
+    if below:
+        return value < bound if inclusive else value <= bound
+    return value > bound if inclusive else value >= bound
 
 
-def _row_rule_issues(rule: Rule, checks: set[str]) -> list[tuple[str, str, str, Column]]:
+def _row_rule_issues(rule: Rule, checks: set[str], prepared: dict[str, Column]
+                     ) -> list[tuple[str, str, str, Column]]:
     """(issue_type, column_name, detail, condition) for the row-level checks
-    of one rule."""
+    of one rule.  Parsed values are registered in ``prepared`` (name ->
+    expression) and referenced by name, so each is computed once per row."""
     c = rule.column_name
     raw = F.col(c).cast("string")
+
+    def value(kind: str, expr: Column) -> Column:
+        name = f"_{kind}_{rule.rule_id}"
+        prepared[name] = expr
+        return F.col(name)
+
     out: list[tuple[str, str, str, Column]] = []
     if rule.rule_type == ID_PATTERN and "id_pattern" in checks and rule.pattern is not None:
         matches = raw.rlike(f"(?iU)^(?:{rule.pattern})")
         out.append(("invalid_id_format", c, f"Expected pattern {rule.pattern}", ~F.coalesce(matches, F.lit(False))))
-    elif rule.rule_type == DATE_RANGE:
-        parsed = parse_date(raw)
+    elif rule.rule_type == DATE_RANGE and checks & {"date_parse", "date_range"}:
+        parsed = value("date", parse_date(raw))
         if "date_parse" in checks:
             out.append(("invalid_date", c, DATE_PARSE_DETAIL, parsed.isNull()))
         if "date_range" in checks:
@@ -189,16 +177,30 @@ def _row_rule_issues(rule: Rule, checks: set[str]) -> list[tuple[str, str, str,
             if rule.max_value is not None:
                 hi = F.lit(date.fromisoformat(rule.max_value))
                 out.append(("date_above_max", c, f"Date after {rule.max_value}", F.coalesce(parsed > hi, F.lit(False))))
-    elif rule.rule_type == NUMERIC_RANGE:
+    elif rule.rule_type == NUMERIC_RANGE and checks & {"numeric_parse", "numeric_range"}:
+        text = value("num", numeric_text(raw))
         if "numeric_parse" in checks:
-            out.append(("invalid_numeric", c, NUMERIC_PARSE_DETAIL, numeric_text(raw).isNull()))
-        if "numeric_range" in checks:
-            out.extend((issue, c, detail, cond) for issue, detail, cond in _bound_issues(rule, raw))
+            out.append(("invalid_numeric", c, NUMERIC_PARSE_DETAIL, text.isNull()))
+        if "numeric_range" in checks and (rule.min_value is not None or rule.max_value is not None):
+            exact = value("exact", text.try_cast(EXACT_DECIMAL))
+            approx = value("approx", text.try_cast("double"))
+            for bound, inclusive, issue, word, below in (
+                (rule.min_value, rule.inclusive_min, "numeric_below_min", "Minimum", True),
+                (rule.max_value, rule.inclusive_max, "numeric_above_max", "Maximum", False),
+            ):
+                if bound is None:
+                    continue
+                inclusive = True if inclusive is None else inclusive
+                # Exact comparison; a number too large for the exact type falls
+                # back to a double comparison, which is exact at that magnitude.
+                cond = F.when(exact.isNotNull(), _outside(exact, F.lit(bound).cast(EXACT_DECIMAL), inclusive, below)
+                              ).otherwise(_outside(approx, F.lit(float(bound)), inclusive, below))
+                out.append((issue, c, f"{word} {_float_text(bound)}", F.coalesce(cond, F.lit(False))))
     elif rule.rule_type == ALLOWED_VALUES and "allowed_values" in checks and rule.value_list is not None:
         allowed = [v.lower() for v in rule.value_list if v is not None]
-        value = F.lower(strip_ws(F.coalesce(raw, F.lit(""))))
+        normalised = F.lower(strip_ws(F.coalesce(raw, F.lit(""))))
         detail = "Allowed: " + ", ".join(v for v in rule.value_list if v is not None)
-        out.append(("invalid_allowed_value", c, detail, ~value.isin(allowed)))
+        out.append(("invalid_allowed_value", c, detail, ~normalised.isin(allowed)))
     return out
 
 
@@ -209,24 +211,31 @@ def row_level_issues(table: str, df: DataFrame, rules: Sequence[Rule], checks: I
     checks = set(checks)
     present = set(df.columns)
     specs = []
+    prepared: dict[str, Column] = {}
     for rule in rules_for(rules, table):
         if rule.column_name is None or rule.column_name not in present:
             continue
-        specs.extend(_row_rule_issues(rule, checks))
+        specs.extend(_row_rule_issues(rule, checks, prepared))
     if not specs:
         return None
     ref_col = id_column(rules, table)
     ref = row_reference(F.col(ref_col).cast("string") if ref_col in present else F.lit(None).cast("string"),
                         [order_col])
+    # First projection: parsed values, each once; then the issue array over them.
+    parsed = df.select(ref.alias("row_reference"), *[F.col(c) for c in present if c != order_col],
+                       *[expr.alias(name) for name, expr in prepared.items() if not name.startswith(("_exact", "_approx"))])
+    parsed = parsed.select("*", *[expr.alias(name) for name, expr in prepared.items()
+                                  if name.startswith(("_exact", "_approx"))])
     candidates = [
         F.when(cond, F.struct(F.lit(issue).alias("issue_type"), F.lit(column).alias("column_name"),
                               F.lit(detail).alias("issue_detail")))
         for issue, column, detail, cond in specs
     ]
-    flagged = df.select(ref.alias("row_reference"),
-                        F.filter(F.array(*candidates), lambda x: x.isNotNull()).alias("_issues"))
-    return (flagged.filter(F.size("_issues") > 0)
-            .select("row_reference", F.inline("_issues"))
+    # One struct per rule, null when the row passes; rows are exploded and the
+    # passes dropped after the generator, so no filter on the parsed values is
+    # pushed below the projections (where it would re-run every parse).
+    return (parsed.select("row_reference", F.inline(F.array(*candidates)))
+            .filter(F.col("issue_type").isNotNull())
             .select(F.lit(table).alias("table_name"), "issue_type", "row_reference", "column_name", "issue_detail"))
 
 

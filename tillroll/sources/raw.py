@@ -34,9 +34,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     partitions than cores and are returned unchanged, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hashing the unique export position spreads rows evenly and, unlike a
+    # round-robin split, needs no local sort to stay deterministic on retry.
+    if "line_seq" in df.columns:
+        return df.repartition(cores, "line_seq")
+    return df.repartition(cores)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
