@@ -176,10 +176,12 @@ def full_run(spark: SparkSession, raw: Mapping[str, DataFrame], rules, root: str
     layout = JobLayout(root.rstrip("/"))
     contract = contract_issues(raw, rule_list)
     cleaned = _staged(spark, raw, layout, run_id_for(started_at))
-    for table, c in cleaned.items():
-        write_csv(c.clean, layout.clean_export(table))
     warehouse = Warehouse(spark, layout.warehouse)
     loaded = warehouse.load_full({t: c.clean for t, c in cleaned.items()})
+    # After a full load the warehouse holds exactly the clean tables: export
+    # them from there instead of de-duplicating the staged rows again.
+    for table, df in warehouse.tables().items():
+        write_csv(df, layout.clean_export(table))
     return _score_and_log(spark, layout, "full", raw, cleaned, contract, loaded, warehouse, started_at, finished_at,
                           minimum)
 

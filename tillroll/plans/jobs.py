@@ -67,7 +67,7 @@ def _data(spark: SparkSession, sf_dir: str) -> RetailData:
 
 
 def _raw(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return read_table(spark, sf_dir, name)
+    return read_table(spark, sf_dir, name, spread=False)
 
 
 def _rules(data: RetailData) -> list[ct.Rule]:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import Cleaned, clean_customers, clean_products, finish_cleaning, flag_orders, \
     flag_returns
+from tillroll.sources.raw import FACT_TABLES, spread_small_scan
 
 STAGED_TABLES = ("customers", "products", "orders", "returns")
 
@@ -27,10 +28,12 @@ def staged_cleaning(spark: SparkSession, raw: Mapping[str, DataFrame], folder: s
         flagged.write.mode("overwrite").parquet(path)
         return finish_cleaning(table, spark.read.parquet(path))
 
+    # Parsing and title-casing are the CPU-heavy part: spread narrow fact scans first.
+    orders_raw, returns_raw = (spread_small_scan(raw[t]) for t in FACT_TABLES)
     customers = stage("customers", clean_customers(raw["customers"]).flagged)
     products = stage("products", clean_products(raw["products"]).flagged)
-    orders = stage("orders", flag_orders(raw["orders"], customers.clean, products.clean))
-    returns = stage("returns", flag_returns(raw["returns"], orders.clean))
+    orders = stage("orders", flag_orders(orders_raw, customers.clean, products.clean))
+    returns = stage("returns", flag_returns(returns_raw, orders.clean))
     return {"customers": customers, "products": products, "orders": orders, "returns": returns}
 
 

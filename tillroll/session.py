@@ -20,10 +20,13 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tillroll", shuffle_partitions: int | None = None,
+def build_session(master: str | None = "local[*]", app_name: str = "tillroll", shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults; an existing session is reused."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the library's defaults; an existing session is reused.
+    With ``master=None`` the master comes from the environment (spark-submit)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -48,15 +48,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Tru
     return spread_small_scan(df) if spread else df
 
 
-# Fact exports carry the bulk of the rows and of the parsing work; only these
-# are spread when their scan is narrower than the cluster.
+# Fact exports carry the bulk of the rows and of the parsing work; cleaning
+# spreads these when their scan is narrower than the cluster.
 FACT_TABLES = ("orders", "returns")
 
 
 def read_raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The four raw exports under their logical names."""
-    return {logical: read_table(spark, base_dir, stored, spread=logical in FACT_TABLES)
-            for logical, stored in RAW_TABLE_NAMES.items()}
+    """The four raw exports under their logical names, as plain scans."""
+    return {logical: read_table(spark, base_dir, stored, spread=False) for logical, stored in RAW_TABLE_NAMES.items()}
 
 
 def read_contract_rules(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ from tillroll.operators.cleaning import finish_cleaning, flag_orders
 from tillroll.sources.feed import ARRIVAL_ORDER
 from tillroll.sources.warehouse import Warehouse
 
-FEED_SCHEMA = StructType.fromDDL(
-    "order_id string, order_date string, customer_id string, product_id string, quantity string, discount string, "
-    "unit_price string, status string, feed_file string, line_no int, arrived_at timestamp")
+FEED_SCHEMA = ("order_id string, order_date string, customer_id string, product_id string, quantity string, "
+               "discount string, unit_price string, status string, feed_file string, line_no int, "
+               "arrived_at timestamp")
 
 
 def clean_landed_orders(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -42,7 +42,7 @@ def append_landed_orders(batch: DataFrame, warehouse: Warehouse) -> None:
 
 def start_order_stream(spark: SparkSession, landing_dir: str, warehouse_path: str, checkpoint_dir: str,
                        files_per_batch: int | None = None, available_now: bool = True,
-                       schema: StructType = FEED_SCHEMA) -> StreamingQuery:
+                       schema: StructType | str = FEED_SCHEMA) -> StreamingQuery:
     """Start the stream from ``landing_dir`` into the warehouse at
     ``warehouse_path``.  With ``available_now`` it processes what has landed,
     then stops."""
