@@ -247,6 +247,92 @@ FROM (SELECT * REPLACE ({_nid('customer_id')} AS customer_id),
 WHERE rn = 1
 """
 
+STG_ORDERS = "SELECT * FROM clean_orders"
+MART_MONTHLY_REVENUE = """
+SELECT order_month, {rev} AS revenue, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, {aov} AS average_order_value, {margin} AS gross_margin
+FROM ({lines}) GROUP BY order_month
+""".format(rev=_money("sum(revenue)"), aov=_ratio("sum(revenue)", "count(DISTINCT order_id)", 2, 4, 0),
+           margin=_ratio("sum(gross_profit)", "sum(revenue)", 4, 4, 4), lines=INT_ORDER_LINES)
+MART_PRODUCT_PERFORMANCE = """
+SELECT product_id, product_name, category, CAST(sum(quantity) AS DECIMAL(38,3)) AS units_sold, {rev} AS revenue,
+       {gp} AS gross_profit, {margin} AS gross_margin
+FROM ({lines}) GROUP BY product_id, product_name, category
+""".format(rev=_money("sum(revenue)"), gp=_money("sum(gross_profit)"),
+           margin=_ratio("sum(gross_profit)", "sum(revenue)", 4, 4, 4), lines=INT_ORDER_LINES)
+PROFIT_RATIO_BY_PLACE = """
+SELECT 'country' AS level, country, CAST(NULL AS VARCHAR) AS city, {rev} AS revenue, {gp} AS gross_profit,
+       {ratio} AS profit_ratio FROM ({lines}) GROUP BY country
+UNION ALL
+SELECT 'city', country, city, {rev}, {gp}, {ratio} FROM ({lines}) WHERE country IN ('Portugal', 'Poland')
+GROUP BY country, city
+""".format(rev=_money("sum(revenue)"), gp=_money("sum(gross_profit)"),
+           ratio=_ratio("sum(gross_profit)", "sum(revenue)", 4, 4, 4), lines=INT_ORDER_LINES)
+HIERARCHY_DRILLDOWN = """
+SELECT 'location' AS path, CAST(2 - grouping(country) - grouping(city) AS INTEGER) AS depth, country AS level1,
+       city AS level2, {rev} AS revenue, {gp} AS gross_profit, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM ({lines}) GROUP BY ROLLUP (country, city)
+UNION ALL
+SELECT 'product', CAST(2 - grouping(category) - grouping(product_id) AS INTEGER), category, product_id, {rev}, {gp},
+       CAST(count(DISTINCT order_id) AS BIGINT)
+FROM ({lines}) GROUP BY ROLLUP (category, product_id)
+""".format(rev=_money("sum(revenue)"), gp=_money("sum(gross_profit)"), lines=INT_ORDER_LINES)
+
+_DASHBOARD = {
+    "revenue_by_category": ("product_performance",
+                            "SELECT category, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM {k} GROUP BY category"),
+    "best_month": ("monthly_revenue",
+                   "SELECT order_month, revenue FROM {k} ORDER BY revenue DESC, order_month LIMIT 1"),
+    "latest_month": ("monthly_revenue",
+                     "SELECT order_month, revenue, monthly_growth, orders FROM {k} ORDER BY order_month DESC LIMIT 1"),
+    "growth_series": ("monthly_revenue",
+                      "SELECT order_month, revenue, monthly_growth, CAST(monthly_growth * 100 AS DECIMAL(38,2)) "
+                      "AS monthly_growth_pct FROM {k} WHERE monthly_growth IS NOT NULL"),
+    "top_products": ("product_performance",
+                     "SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank, * FROM "
+                     "(SELECT * FROM {k} WHERE category IN ('Audio', 'Kitchen', 'Toys', 'Uncategorized') "
+                     "ORDER BY revenue DESC, product_id LIMIT 12)"),
+    "product_ranking": ("product_performance",
+                        "SELECT CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank, product_id, product_name, "
+                        "category, revenue, gross_margin FROM (SELECT * FROM {k} ORDER BY revenue DESC, product_id "
+                        "LIMIT 10)"),
+    "revenue_by_segment": ("customer_analysis",
+                           "SELECT segment, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM {k} "
+                           "WHERE segment IN ('Consumer', 'Corporate') AND country IN ('Portugal', 'Kenya') "
+                           "GROUP BY segment"),
+    "top_customers": ("customer_analysis",
+                      "SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_id) AS INTEGER) AS rank, "
+                      "customer_id, customer_name, segment, country, city, orders, revenue, repeat_customer FROM "
+                      "(SELECT * FROM {k} WHERE segment IN ('Consumer', 'Corporate') AND country IN ('Portugal', "
+                      "'Kenya') ORDER BY revenue DESC, customer_id LIMIT 12)"),
+    "repeat_vs_one_time": ("customer_analysis",
+                           "SELECT repeat_customer, CAST(count(*) AS BIGINT) AS customers, "
+                           "CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue "
+                           "FROM {k} GROUP BY repeat_customer"),
+    "revenue_by_geography": ("customer_analysis",
+                             "SELECT country, city, CAST(count(*) AS BIGINT) AS customers, "
+                             "CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM {k} GROUP BY country, city"),
+    "filter_options": ("product_performance",
+                       "SELECT DISTINCT 'category' AS dimension, category AS value FROM {k} UNION "
+                       "SELECT 'segment', segment FROM ({ca}) UNION SELECT 'country', country FROM ({ca})"),
+    "refunds_by_reason": ("returns_quality",
+                          "SELECT reason, CAST(sum(refunded_amount) AS DECIMAL(38,2)) AS refunded_amount FROM {k} "
+                          "GROUP BY reason"),
+    "refunds_by_category": ("returns_quality",
+                            "SELECT category, CAST(sum(returns) AS BIGINT) AS returns, "
+                            "CAST(sum(refunded_amount) AS DECIMAL(38,2)) AS refunded_amount FROM {k} GROUP BY category"),
+    "top_return_reasons": ("returns_quality",
+                           "SELECT reason, CAST(sum(returns) AS BIGINT) AS returns, "
+                           "CAST(sum(refunded_amount) AS DECIMAL(38,2)) AS refunded_amount FROM {k} GROUP BY reason"),
+    "monthly_extremes": ("monthly_revenue",
+                         "(SELECT 'strongest_month' AS measure, order_month, CAST(revenue AS DECIMAL(38,4)) AS value "
+                         "FROM {k} ORDER BY revenue DESC, order_month LIMIT 1) UNION ALL "
+                         "(SELECT 'weakest_month', order_month, CAST(revenue AS DECIMAL(38,4)) FROM {k} "
+                         "ORDER BY revenue, order_month LIMIT 1) UNION ALL "
+                         "(SELECT 'largest_growth', order_month, CAST(monthly_growth AS DECIMAL(38,4)) FROM {k} "
+                         "WHERE monthly_growth > 0 ORDER BY monthly_growth DESC, order_month LIMIT 1)"),
+}
+
 _OVER_CLEAN = {
     "clean_customers": "SELECT * FROM clean_customers",
     "clean_products": "SELECT * FROM clean_products",
@@ -261,7 +347,19 @@ _OVER_CLEAN = {
     "returns_quality": RETURNS_QUALITY,
     "int_order_lines": INT_ORDER_LINES,
     "mart_customer_segments": MART_CUSTOMER_SEGMENTS,
+    "mart_monthly_revenue": MART_MONTHLY_REVENUE,
+    "mart_product_performance": MART_PRODUCT_PERFORMANCE,
+    "profit_ratio_by_place": PROFIT_RATIO_BY_PLACE,
+    "hierarchy_drilldown": HIERARCHY_DRILLDOWN,
+    "stg_customers": "SELECT * FROM clean_customers",
+    "stg_products": "SELECT * FROM clean_products",
+    "stg_orders": STG_ORDERS,
+    "stg_returns": "SELECT * FROM clean_returns",
 }
+_OVER_CLEAN_BASE = dict(_OVER_CLEAN)
+for _name, (_base, _body) in _DASHBOARD.items():
+    _OVER_CLEAN[_name] = _body.replace("{k}", f"({_OVER_CLEAN_BASE[_base]}) k").replace(
+        "{ca}", _OVER_CLEAN_BASE["customer_analysis"])
 _OVER_RAW = {
     "normalize_ids": NORMALIZE_IDS,
     "standardize_dates": STANDARDIZE_DATES,

@@ -1,4 +1,4 @@
-"""Staged cleaning: write each cleaner's flagged rows once, read them back.
+"""Staged cleaning: write each cleaner's flagged rows and clean table once.
 
 The four cleaners feed many outputs (clean tables, quarantine, counts,
 KPIs).  Written once to shared storage, the flagged tables cut the lineage
@@ -24,9 +24,13 @@ STAGED_TABLES = ("customers", "products", "orders", "returns")
 def staged_cleaning(spark: SparkSession, raw: Mapping[str, DataFrame], folder: str) -> dict[str, Cleaned]:
     """Clean the four tables through flagged tables written under ``folder``."""
     def stage(table: str, flagged: DataFrame) -> Cleaned:
-        path = f"{folder.rstrip('/')}/{table}"
-        flagged.write.mode("overwrite").parquet(path)
-        return finish_cleaning(table, spark.read.parquet(path))
+        base = f"{folder.rstrip('/')}/{table}"
+        flagged.write.mode("overwrite").parquet(f"{base}/flagged")
+        cleaned = finish_cleaning(table, spark.read.parquet(f"{base}/flagged"))
+        # The clean table feeds nearly every later query: write it once too, so
+        # they read it without repeating the de-duplication shuffle.
+        cleaned.clean.write.mode("overwrite").parquet(f"{base}/clean")
+        return Cleaned(table, cleaned.key, cleaned.flagged, spark.read.parquet(f"{base}/clean"), cleaned.issues)
 
     # Parsing and title-casing are the CPU-heavy part: spread narrow fact scans first.
     orders_raw, returns_raw = (spread_small_scan(raw[t]) for t in FACT_TABLES)
