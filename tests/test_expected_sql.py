@@ -8,7 +8,7 @@ import pytest
 from tillroll.plans import jobs
 from tillroll.plans.expected_sql import expected_sql
 
-RAW = ("raw_customers", "raw_products", "raw_orders", "raw_returns")
+RAW = ("raw_customers", "raw_products", "raw_orders", "raw_returns", "contract_rules")
 
 
 def _duckdb(folder: str, sql: str) -> list[tuple]:

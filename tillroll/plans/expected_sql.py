@@ -1,7 +1,8 @@
 """DuckDB SQL stating what some jobs return, used to test them.
 
 Each statement reads the raw tables as views under their stored names
-(``raw_customers``, ``raw_products``, ``raw_orders``, ``raw_returns``) and
+(``raw_customers``, ``raw_products``, ``raw_orders``, ``raw_returns``,
+``contract_rules``) and
 restates the rules independently of the Spark code: the same white-space
 set, date layouts, numeric syntax and half-up rounding.  DuckDB divides
 decimals as doubles, so ratios are computed on unscaled integers
@@ -369,9 +370,136 @@ _OVER_RAW = {
 }
 
 
+# -- contract checks, driven by contract_rules ----------------------------------------------------------------
+
+# Every raw value as (table_name, line_seq, column_name, val), nulls kept.
+_LONG = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, line_seq, col AS column_name, CAST(val AS VARCHAR) AS val FROM "
+    f"raw_{t} UNPIVOT INCLUDE NULLS (val FOR col IN (COLUMNS(* EXCLUDE (line_seq))))"
+    for t in ("customers", "products", "orders", "returns"))
+
+# The rules' \s means any Unicode white space; RE2's \s is ASCII only.
+_UNICODE_SPACE = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _key(expr: str) -> str:
+    return f"upper({_strip(f'coalesce({expr}, {chr(39)}{chr(39)})')})"
+
+
+def contract_checks_sql(checks: tuple[str, ...]) -> str:
+    """Issues of the selected checks, with rules read from contract_rules."""
+    parts = []
+    if "id_pattern" in checks:
+        parts.append(f"""
+SELECT r.table_name, 'invalid_id_format' AS issue_type, f.row_reference, r.column_name,
+       'Expected pattern ' || r.pattern AS issue_detail
+FROM contract_rules r JOIN long l ON l.table_name = r.table_name AND l.column_name = r.column_name
+JOIN refs f ON f.table_name = l.table_name AND f.line_seq = l.line_seq
+WHERE r.rule_type = 'id_pattern' AND r.pattern IS NOT NULL
+  AND NOT coalesce(regexp_matches(l.val, '^(?:' || replace(r.pattern, '\\s', '{_UNICODE_SPACE}') || ')', 'i'), false)""")
+    if "duplicate_key" in checks:
+        parts.append(f"""
+SELECT table_name, 'duplicate_key', row_reference, column_name, 'Duplicate key removed during cleaning'
+FROM (SELECT r.table_name, r.column_name, coalesce(l.val, CAST(l.line_seq AS VARCHAR)) AS row_reference,
+             row_number() OVER (PARTITION BY r.rule_id, {_key('l.val')} ORDER BY l.line_seq) AS rn
+      FROM contract_rules r JOIN long l ON l.table_name = r.table_name AND l.column_name = r.column_name
+      WHERE r.rule_type = 'unique_key')
+WHERE rn > 1""")
+    if "date_parse" in checks or "date_range" in checks:
+        date_rows = f"""(SELECT r.*, f.row_reference, {_date('l.val')} AS d
+      FROM contract_rules r JOIN long l ON l.table_name = r.table_name AND l.column_name = r.column_name
+      JOIN refs f ON f.table_name = l.table_name AND f.line_seq = l.line_seq WHERE r.rule_type = 'date_range')"""
+        if "date_parse" in checks:
+            parts.append(f"""
+SELECT table_name, 'invalid_date', row_reference, column_name, 'Date could not be parsed' FROM {date_rows}
+WHERE d IS NULL""")
+        if "date_range" in checks:
+            parts.append(f"""
+SELECT table_name, 'date_below_min', row_reference, column_name, 'Date before ' || min_value FROM {date_rows}
+WHERE d < CAST(min_value AS DATE)
+UNION ALL
+SELECT table_name, 'date_above_max', row_reference, column_name, 'Date after ' || max_value FROM {date_rows}
+WHERE d > CAST(max_value AS DATE)""")
+    if "numeric_parse" in checks or "numeric_range" in checks:
+        s = _strip("l.val")
+        num_rows = f"""(SELECT r.*, f.row_reference,
+             CASE WHEN regexp_full_match({s}, '{_NUMBER}') THEN {s} END AS t
+      FROM contract_rules r JOIN long l ON l.table_name = r.table_name AND l.column_name = r.column_name
+      JOIN refs f ON f.table_name = l.table_name AND f.line_seq = l.line_seq WHERE r.rule_type = 'numeric_range')"""
+        if "numeric_parse" in checks:
+            parts.append(f"""
+SELECT table_name, 'invalid_numeric', row_reference, column_name, 'Value is not numeric' FROM {num_rows}
+WHERE t IS NULL""")
+        if "numeric_range" in checks:
+            def outside(op_incl, op_excl, bound, flag):
+                exact = (f"CASE WHEN coalesce({flag}, true) THEN TRY_CAST(t AS DECIMAL(38,18)) {op_incl} "
+                         f"CAST({bound} AS DECIMAL(38,18)) ELSE TRY_CAST(t AS DECIMAL(38,18)) {op_excl} "
+                         f"CAST({bound} AS DECIMAL(38,18)) END")
+                approx = (f"CASE WHEN coalesce({flag}, true) THEN CAST(t AS DOUBLE) {op_incl} CAST({bound} AS DOUBLE) "
+                          f"ELSE CAST(t AS DOUBLE) {op_excl} CAST({bound} AS DOUBLE) END")
+                return (f"t IS NOT NULL AND {bound} IS NOT NULL AND coalesce(CASE WHEN TRY_CAST(t AS DECIMAL(38,18)) "
+                        f"IS NOT NULL THEN {exact} ELSE {approx} END, false)")
+            parts.append(f"""
+SELECT table_name, 'numeric_below_min', row_reference, column_name,
+       'Minimum ' || CAST(CAST(min_value AS DOUBLE) AS VARCHAR) FROM {num_rows}
+WHERE {outside('<', '<=', 'min_value', 'inclusive_min')}
+UNION ALL
+SELECT table_name, 'numeric_above_max', row_reference, column_name,
+       'Maximum ' || CAST(CAST(max_value AS DOUBLE) AS VARCHAR) FROM {num_rows}
+WHERE {outside('>', '>=', 'max_value', 'inclusive_max')}""")
+    if "allowed_values" in checks:
+        parts.append(f"""
+SELECT r.table_name, 'invalid_allowed_value', f.row_reference, r.column_name,
+       'Allowed: ' || array_to_string(r.value_list, ', ')
+FROM contract_rules r JOIN long l ON l.table_name = r.table_name AND l.column_name = r.column_name
+JOIN refs f ON f.table_name = l.table_name AND f.line_seq = l.line_seq
+WHERE r.rule_type = 'allowed_values' AND r.value_list IS NOT NULL
+  AND NOT list_contains(list_transform(r.value_list, lambda x: lower(x)), lower({_strip("coalesce(l.val, '')")}))""")
+    if "foreign_key" in checks:
+        child = f"CASE WHEN coalesce(r.normalize, false) THEN {_key('l.val')} ELSE l.val END"
+        parent = f"CASE WHEN coalesce(r.normalize, false) THEN {_key('p.val')} ELSE p.val END"
+        parts.append(f"""
+SELECT r.table_name, 'missing_foreign_key', f.row_reference, r.column_name,
+       'Missing ' || r.ref_table || '.' || r.ref_column
+FROM contract_rules r JOIN long l ON l.table_name = r.table_name AND l.column_name = r.column_name
+JOIN refs f ON f.table_name = l.table_name AND f.line_seq = l.line_seq
+WHERE r.rule_type = 'foreign_key'
+  AND EXISTS (SELECT 1 FROM long q WHERE q.table_name = r.ref_table AND q.column_name = r.ref_column)
+  AND NOT EXISTS (SELECT 1 FROM long p WHERE p.table_name = r.ref_table AND p.column_name = r.ref_column
+                  AND {parent} IS NOT DISTINCT FROM {child})""")
+    body = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH long AS ({_LONG}),
+idcol AS (SELECT table_name, arg_min(column_name, CASE WHEN rule_type = 'id_pattern' THEN 0 ELSE 1 END * 100000 + rule_id)
+                 AS id_col
+          FROM contract_rules WHERE rule_type IN ('id_pattern', 'unique_key') AND column_name IS NOT NULL
+          GROUP BY table_name),
+rows_ AS (SELECT DISTINCT table_name, line_seq FROM long),
+refs AS (SELECT w.table_name, w.line_seq, coalesce(v.val, CAST(w.line_seq AS VARCHAR)) AS row_reference
+         FROM rows_ w LEFT JOIN idcol i ON i.table_name = w.table_name
+         LEFT JOIN long v ON v.table_name = w.table_name AND v.line_seq = w.line_seq AND v.column_name = i.id_col)
+SELECT * FROM ({body})
+"""
+
+
+_CHECK_QUERIES = {
+    "check_id_pattern": ("id_pattern",),
+    "check_duplicate_key": ("duplicate_key",),
+    "check_date_parse": ("date_parse",),
+    "check_date_range": ("date_range",),
+    "check_numeric_parse": ("numeric_parse",),
+    "check_numeric_range": ("numeric_range",),
+    "check_allowed_values": ("allowed_values",),
+    "check_foreign_key": ("foreign_key",),
+    "validate_contracts": ("id_pattern", "duplicate_key", "date_parse", "date_range", "numeric_parse",
+                           "numeric_range", "allowed_values", "foreign_key"),
+}
+
+
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its expected result."""
     prefix = clean_tables_sql()
     out = {name: prefix + body for name, body in _OVER_CLEAN.items()}
     out.update(_OVER_RAW)
+    out.update({name: contract_checks_sql(checks) for name, checks in _CHECK_QUERIES.items()})
     return out

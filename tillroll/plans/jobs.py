@@ -29,7 +29,6 @@ from tillroll.operators.health import quality_threshold as threshold_failures
 from tillroll.operators.observability import run_summary as run_record
 from tillroll.operators.observability import table_counts as count_tables
 from tillroll.operators.standardize import (
-    AMOUNT_TYPE,
     DISCOUNT_TYPE,
     PRICE_TYPE,
     QUANTITY_TYPE,
