@@ -15,6 +15,7 @@ RETURN_SCHEMA = "return_id string, order_id string, return_date date, reason str
 
 
 def _order(oid, month, cust, revenue, profit="0", product="P-1"):
+    # A made-up warehouse order row.
     rev = Decimal(revenue)
     gp = Decimal(profit)
     return (oid, date.fromisoformat(f"{month}-01"), month, cust, product, Decimal(1), Decimal(0), rev, rev, rev - gp,

@@ -14,6 +14,7 @@ ISSUE_SCHEMA = "table_name string, issue_type string, row_reference string, colu
 
 
 def _issues(spark, rows):
+    # Made-up issue rows for the tests.
     return spark.createDataFrame(rows, ISSUE_SCHEMA)
 
 

@@ -48,13 +48,13 @@ from tillroll.sources.feed import append_feed, feed_as_export
 from tillroll.sources.raw import read_order_feed, read_table
 from tillroll.sources.warehouse import Warehouse, constraint_violations, not_null_columns, schema_of
 
-# The clock of the reference full run.
+# The fixed clock of the standard full and incremental runs, so run records are reproducible.
 RUN_STARTED = datetime(2026, 2, 1, 6, 0, 0, 123456, tzinfo=timezone.utc)
 RUN_FINISHED = datetime(2026, 2, 1, 6, 7, 30, 500000, tzinfo=timezone.utc)
 INCREMENTAL_STARTED = datetime(2026, 2, 2, 6, 0, 0, tzinfo=timezone.utc)
 INCREMENTAL_FINISHED = datetime(2026, 2, 2, 6, 5, 0, tzinfo=timezone.utc)
 
-# Default dashboard selections of the reference views.
+# Default dashboard selections of the standard views.
 CATEGORIES = ["Audio", "Kitchen", "Toys", "Uncategorized"]
 SEGMENTS = ["Consumer", "Corporate"]
 COUNTRIES = ["Portugal", "Kenya"]
@@ -235,7 +235,7 @@ def table_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The run record of a full run with the reference clock."""
+    """The run record of a full run with the standard clock."""
     d = _data(spark, sf_dir)
     _, loaded = _full_load(spark, d, "run-summary")
     counts = count_tables(d.raw, d.clean_tables(), loaded)
@@ -468,7 +468,7 @@ def kpi_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def full_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole batch job in full mode with the reference clock."""
+    """The whole batch job in full mode with the standard clock."""
     d = _data(spark, sf_dir)
     return batch_job.full_run(spark, d.raw, d.rules, new_work_dir(spark, "full-run"), RUN_STARTED, RUN_FINISHED)
 
