@@ -102,3 +102,15 @@ def test_kpis_match_brute_force(spark, tiny_dir):
     for (cat, reason), grp in merged.groupby(["category", "reason"]):
         assert rq[(cat, reason)].returns == len(grp)
         assert rq[(cat, reason)].refunded_amount == _q(sum(grp.refunded_amount, Decimal(0)), 2)
+
+
+def test_refund_rate_by_month_counts_returns_in_the_order_month(spark):
+    orders = spark.createDataFrame([_order("O1", "2025-01", "C1", "100"), _order("O2", "2025-01", "C1", "100"),
+                                    _order("O3", "2025-02", "C2", "50")], ORDER_SCHEMA)
+    returns = spark.createDataFrame([("R1", "O1", date(2025, 2, 3), "Broken", Decimal("30")),
+                                     ("R2", "O1", date(2025, 2, 4), "Broken", Decimal("10"))], RETURN_SCHEMA)
+    rows = {r.order_month: r for r in kpis.refund_rate_by_month(orders, returns).collect()}
+    jan, feb = rows["2025-01"], rows["2025-02"]
+    assert (jan.orders, jan.returns, jan.refunded_amount, jan.return_rate, jan.refund_share) == (
+        2, 2, Decimal("40.00"), Decimal("1.0000"), Decimal("0.2000"))
+    assert (feb.returns, feb.refunded_amount, feb.return_rate) == (0, Decimal("0.00"), Decimal("0.0000"))

@@ -122,3 +122,26 @@ def monthly_extremes(monthly: DataFrame) -> DataFrame:
               .select(F.lit("largest_growth").alias("measure"), "order_month",
                       F.col("monthly_growth").cast(value_type).alias("value")))
     return strongest.unionByName(weakest).unionByName(growth)
+
+
+def refund_rate_by_month(orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per order month: orders, returns of those orders, refunds, return rate
+    (return rows per order) and the refunds' share of revenue.  Returns are
+    attributed to the month of the order they return.  Both sides are reduced
+    to one row per month before they meet."""
+    by_month = orders.groupBy("order_month").agg(F.count("order_id").alias("orders"), F.sum("revenue").alias("rev"))
+    returned = (returns.select("order_id", "refunded_amount")
+                .join(orders.select("order_id", "order_month"), "order_id", "inner")
+                .groupBy("order_month")
+                .agg(F.count(F.lit(1)).alias("returns"), F.sum("refunded_amount").alias("refund")))
+    joined = by_month.join(returned, "order_month", "left")
+    returns_n = F.coalesce(F.col("returns"), F.lit(0))
+    refund = F.coalesce(F.col("refund"), F.lit(0).cast("decimal(28,4)"))
+    return joined.select(
+        "order_month",
+        F.col("orders").cast("bigint"),
+        returns_n.cast("bigint").alias("returns"),
+        money(refund).alias("refunded_amount"),
+        half_up_ratio(returns_n, F.col("orders"), RATIO).alias("return_rate"),
+        half_up_ratio(refund, F.col("rev"), RATIO).alias("refund_share"),
+    ).orderBy("order_month")

@@ -194,6 +194,16 @@ GROUP BY p.category, r.reason
 ORDER BY refunded_amount DESC, category, reason
 """.format(refund=_money("sum(r.refunded_amount)"))
 
+REFUND_RATE_BY_MONTH = """
+SELECT m.order_month, m.n AS orders, CAST(coalesce(r.n, 0) AS BIGINT) AS returns,
+       {refund} AS refunded_amount, {rate} AS return_rate, {share} AS refund_share
+FROM (SELECT order_month, CAST(count(*) AS BIGINT) AS n, sum(revenue) AS rev FROM clean_orders GROUP BY order_month) m
+LEFT JOIN (SELECT o.order_month, count(*) AS n, sum(r.refunded_amount) AS refund
+           FROM clean_returns r JOIN clean_orders o ON r.order_id = o.order_id GROUP BY o.order_month) r
+  ON m.order_month = r.order_month
+""".format(refund=_money("coalesce(r.refund, 0)"), rate=_ratio("coalesce(r.n, 0)", "m.n", 4, 0, 0),
+           share=_ratio("CAST(coalesce(r.refund, 0) AS DECIMAL(38,4))", "m.rev", 4, 4, 4))
+
 QUARANTINE_ROWS = """
 SELECT table_name, reject AS issue_type, coalesce(key, CAST(line_seq AS VARCHAR)) AS row_reference,
        '' AS column_name, '' AS issue_detail, 'cleaning' AS issue_source
@@ -346,6 +356,7 @@ _OVER_CLEAN = {
     "product_performance": PRODUCT_PERFORMANCE,
     "customer_analysis": CUSTOMER_ANALYSIS,
     "returns_quality": RETURNS_QUALITY,
+    "refund_rate_by_month": REFUND_RATE_BY_MONTH,
     "int_order_lines": INT_ORDER_LINES,
     "mart_customer_segments": MART_CUSTOMER_SEGMENTS,
     "mart_monthly_revenue": MART_MONTHLY_REVENUE,

@@ -268,6 +268,12 @@ def returns_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kpis.returns_quality(d.returns, d.orders, d.products)
 
 
+def refund_rate_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Returns, refunds, return rate and refund share of revenue per order month."""
+    d = _data(spark, sf_dir)
+    return kpis.refund_rate_by_month(d.orders, d.returns)
+
+
 def monthly_extremes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kpis.monthly_extremes(monthly_revenue(spark, sf_dir))
 
