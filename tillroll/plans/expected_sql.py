@@ -470,14 +470,18 @@ WHERE r.rule_type = 'allowed_values' AND r.value_list IS NOT NULL
         child = f"CASE WHEN coalesce(r.normalize, false) THEN {_key('l.val')} ELSE l.val END"
         parent = f"CASE WHEN coalesce(r.normalize, false) THEN {_key('p.val')} ELSE p.val END"
         parts.append(f"""
-SELECT r.table_name, 'missing_foreign_key', f.row_reference, r.column_name,
-       'Missing ' || r.ref_table || '.' || r.ref_column
-FROM contract_rules r JOIN long l ON l.table_name = r.table_name AND l.column_name = r.column_name
-JOIN refs f ON f.table_name = l.table_name AND f.line_seq = l.line_seq
-WHERE r.rule_type = 'foreign_key'
-  AND EXISTS (SELECT 1 FROM long q WHERE q.table_name = r.ref_table AND q.column_name = r.ref_column)
-  AND NOT EXISTS (SELECT 1 FROM long p WHERE p.table_name = r.ref_table AND p.column_name = r.ref_column
-                  AND {parent} IS NOT DISTINCT FROM {child})""")
+SELECT c.table_name, 'missing_foreign_key', c.row_reference, c.column_name, c.detail
+FROM (SELECT r.rule_id, r.table_name, f.row_reference, r.column_name,
+             'Missing ' || r.ref_table || '.' || r.ref_column AS detail, {child} AS k
+      FROM contract_rules r JOIN long l ON l.table_name = r.table_name AND l.column_name = r.column_name
+      JOIN refs f ON f.table_name = l.table_name AND f.line_seq = l.line_seq
+      WHERE r.rule_type = 'foreign_key'
+        AND r.ref_table IN (SELECT DISTINCT table_name FROM long)
+        AND r.ref_column IN (SELECT DISTINCT column_name FROM long q WHERE q.table_name = r.ref_table)) c
+ANTI JOIN (SELECT DISTINCT r.rule_id, {parent} AS k
+           FROM contract_rules r JOIN long p ON p.table_name = r.ref_table AND p.column_name = r.ref_column
+           WHERE r.rule_type = 'foreign_key') pk
+  ON pk.rule_id = c.rule_id AND pk.k IS NOT DISTINCT FROM c.k""")
     body = "\nUNION ALL\n".join(parts)
     return f"""
 WITH long AS ({_LONG}),
@@ -507,10 +511,71 @@ _CHECK_QUERIES = {
 }
 
 
+# -- quality figures built on the issue log ------------------------------------------------------------------
+
+_ALL_CHECKS = _CHECK_QUERIES["validate_contracts"]
+
+
+def _issue_log_sql() -> str:
+    return (f"SELECT table_name, issue_type, row_reference, column_name, issue_detail, 'contract' AS issue_source "
+            f"FROM ({contract_checks_sql(_ALL_CHECKS)}) UNION ALL SELECT * FROM ({clean_tables_sql()} {QUARANTINE_ROWS})")
+
+
+def _summary_sql() -> str:
+    raw = " UNION ALL ".join(f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n FROM raw_{t}"
+                             for t in ("customers", "products", "orders", "returns"))
+    clean = " UNION ALL ".join(f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n FROM clean_{t}"
+                               for t in ("customers", "products", "orders", "returns"))
+    issue_rate = f"coalesce({_ratio('coalesce(i.n, 0)', 'r.n', 4, 0, 0)}, CAST(0 AS DECIMAL(38,4)))"
+    return f"""
+SELECT r.table_name, r.n AS raw_rows, c.n AS clean_rows, r.n - c.n AS rejected_rows,
+       r.n - c.n AS removed_or_flagged_rows, CAST(coalesce(i.n, 0) AS BIGINT) AS validation_issues,
+       coalesce({_ratio('c.n', 'r.n', 4, 0, 0)}, CAST(0 AS DECIMAL(38,4))) AS clean_rate,
+       {issue_rate} AS issue_rate,
+       CAST(greatest(CAST(0 AS DECIMAL(38,4)), CAST(1 AS DECIMAL(38,4)) - {issue_rate}) AS DECIMAL(38,4))
+         AS quality_score
+FROM ({raw}) r
+JOIN ({clean_tables_sql()} {clean}) c ON r.table_name = c.table_name
+LEFT JOIN (SELECT table_name, count(*) AS n FROM ({_issue_log_sql()}) GROUP BY table_name) i
+  ON r.table_name = i.table_name
+"""
+
+
+def _quality_queries() -> dict[str, str]:
+    log = _issue_log_sql()
+    summary = _summary_sql()
+    return {
+        "issue_log": log,
+        "quality_summary": summary,
+        "overall_quality_score": f"""
+SELECT CAST(coalesce({_ratio('sum(quality_score) * 100', 'count(*)', 1, 4, 0)}, 0) AS DECIMAL(38,1))
+       AS overall_quality_score FROM ({summary})""",
+        "issue_breakdown": f"""
+SELECT CASE WHEN grouping(issue_source) = 1 THEN 'table_type'
+            WHEN grouping(column_name) = 1 THEN 'source_table_type'
+            ELSE 'table_source_type_column' END AS grain,
+       table_name, issue_source, issue_type, column_name, CAST(count(*) AS BIGINT) AS issue_count
+FROM ({log})
+GROUP BY GROUPING SETS ((table_name, issue_source, issue_type, column_name), (issue_source, table_name, issue_type),
+                        (table_name, issue_type))""",
+        "highest_risk_table": f"""
+SELECT coalesce((SELECT table_name FROM ({summary}) ORDER BY quality_score, validation_issues DESC, table_name
+                 LIMIT 1), 'none') AS highest_risk_table,
+       CAST(coalesce((SELECT sum(validation_issues) FROM ({summary})), 0) AS BIGINT) AS total_issues""",
+        "quality_threshold": f"""
+SELECT table_name, quality_score, CAST(0.99 AS DECIMAL(38,4)) AS minimum_quality_score FROM ({summary})
+WHERE quality_score < 0.99""",
+        "contract_validation_run": f"""
+SELECT table_name, issue_type, CAST(count(*) AS BIGINT) AS issue_count FROM ({contract_checks_sql(_ALL_CHECKS)})
+GROUP BY table_name, issue_type""",
+    }
+
+
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL of its expected result."""
     prefix = clean_tables_sql()
     out = {name: prefix + body for name, body in _OVER_CLEAN.items()}
     out.update(_OVER_RAW)
     out.update({name: contract_checks_sql(checks) for name, checks in _CHECK_QUERIES.items()})
+    out.update(_quality_queries())
     return out
