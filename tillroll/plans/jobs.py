@@ -235,9 +235,13 @@ def table_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The run record of a full run with the standard clock."""
+    """The run record of a full run with the standard clock.
+
+    A full load writes exactly the clean tables (the loader refuses anything
+    else), so loaded rows are the staged clean counts; no warehouse is
+    rewritten just to count it."""
     d = _data(spark, sf_dir)
-    _, loaded = _full_load(spark, d, "run-summary")
+    loaded = ql.row_counts(d.clean_tables(), "loaded_rows")
     counts = count_tables(d.raw, d.clean_tables(), loaded)
     return run_record(spark, "full", RUN_STARTED, RUN_FINISHED, counts, _issue_log(d))
 
