@@ -84,9 +84,19 @@ class LanguageSizes:
     def __call__(self, words: str) -> np.ndarray:
         return sum(np.maximum(self._sizes(words[at:at + PIECE]) - self.filler, 1) for at in range(0, len(words), PIECE))
 
+    def judge(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, score and whether the margin is clear."""
+        if text is None or not self.langs or not (words := plain_words(text)):
+            return UNKNOWN, 0.0, False
+        sizes = self(words)
+        best = int(np.argmin(sizes))
+        rest = np.delete(sizes, best)
+        margin = 1 - sizes[best] / rest.min() if len(rest) else 1.0
+        return self.langs[best], float(1 - np.exp(-margin / (4 * MARGIN))), bool(margin >= MARGIN)
+
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
-    """The columns of ``docs`` with lang_pred, score and sure.
+    """(doc_id, lang_pred, score, sure) of every document.
 
     lang_pred is a learned language, or ``und`` for a text that is null or has no
     letter (and for all texts if nothing was learned).  score, from 0 to 1, grows
@@ -94,31 +104,32 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataF
     reaches ``MARGIN``.  Equal sizes go to the first language by name.
     """
     sent = docs.sparkSession.sparkContext.broadcast(dictionaries)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes_of = LanguageSizes(sent.value)
+        sizes = LanguageSizes(sent.value)
         for batch in by_size(batches):
-            langs, scores, sure = [], [], []
-            for text in batch.column("text").to_pylist():
-                if text is None or not sizes_of.langs or not (words := plain_words(text)):
-                    found = (UNKNOWN, 0.0, False)
-                else:
-                    sizes = sizes_of(words)
-                    best = int(np.argmin(sizes))
-                    rest = np.delete(sizes, best)
-                    margin = 1 - sizes[best] / rest.min() if len(rest) else 1.0
-                    found = (sizes_of.langs[best], float(1 - np.exp(-margin / (4 * MARGIN))), bool(margin >= MARGIN))
-                for column, value in zip((langs, scores, sure), found, strict=True):
-                    column.append(value)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(sure, pa.bool_())],
-                                             [*batch.schema.names, "lang_pred", "score", "sure"])
-
-    return docs.mapInArrow(run, f"{schema}, lang_pred string, score double, sure boolean")
+            found = [sizes.judge(text) for text in batch.column("text").to_pylist()]
+            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))]
+            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "lang_pred", "score", "sure"])
+
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .mapInArrow(run, "doc_id long, lang_pred string, score double, sure boolean"))
+
+
+def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
+    """The documents, with all their columns, whose language is sure."""
+    sent = docs.sparkSession.sparkContext.broadcast(dictionaries)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = LanguageSizes(sent.value)
+        for batch in by_size(batches):
+            yield batch.filter(pa.array([sizes.judge(text)[2] for text in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from the documents that are not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    found = identify_languages(docs.select("doc_id", "text"), learn_dictionaries(docs.where(~held_out())))
+    found = identify_languages(docs, learn_dictionaries(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "sure")
