@@ -141,7 +141,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents, with all their columns, that have no benchmark passage."""
     found = contamination(docs, items).where("contaminated").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     same = docs["doc_id"].cast("long").eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_hash"])
-    return docs.join(found, same, "left_anti")
+    return docs.join(found.hint("merge"), same, "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

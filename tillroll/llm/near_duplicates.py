@@ -169,9 +169,13 @@ def _compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def similar_texts(docs: DataFrame, met: DataFrame) -> DataFrame:
-    """(text_id, root, links) from the exact comparison of all texts that meet."""
+    """(text_id, root, links) from the exact comparison of all texts that meet.
+
+    The texts are fetched by a sort-merge join whatever the sizes, so that the plan
+    that small inputs test is the one that large inputs get.
+    """
     first = met.withColumnRenamed("first_doc", "doc_id")
-    sets = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(first, "doc_id") \
+    sets = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(first.hint("merge"), "doc_id") \
         .select("text_id", "copies", "places", "text").mapInArrow(_with_shingles, _SETS)
     placed = sets.select("*", F.explode("places").alias("place")).select("*", "place.*").withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"))
     dealt = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -215,7 +219,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, that have the lowest id of their class.
     Rows without an id stay, and rows that repeat one stay or go together."""
     others = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
