@@ -55,7 +55,7 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     ids = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS).select("doc_id", "n")
-    rows = labelled.join(chosen, "doc_id").select("lang", "n", "text").where("lang is not null and text is not null").collect()
+    rows = labelled.join(F.broadcast(chosen), "doc_id").select("lang", "n", "text").where("lang is not null and text is not null").collect()
     lines: dict[str, list[tuple]] = {}
     for lang, n, text in sorted({tuple(r) for r in rows}):
         lines.setdefault(lang, []).extend((i, n, line) for i, line in enumerate(map(plain_words, text.split("\n"))) if line)

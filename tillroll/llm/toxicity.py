@@ -134,7 +134,8 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
         squares += down**2
         weight_squares += toward**2
         bias_squares += error.sum()**2
-        vectors -= rate * down / (np.sqrt(squares) + 1e-6)
+        # Without a floor, n-grams of a single text would learn as fast as common ones.
+        vectors -= rate * down / (np.sqrt(squares) + 0.03 * np.sqrt(squares.max()) + 1e-9)
         weights -= 0.1 * rate * toward / (np.sqrt(weight_squares) + 1e-6)
         bias -= rate * error.sum() / (np.sqrt(bias_squares) + 1e-6)
     ratings = np.zeros(BUCKETS, np.float32)
@@ -148,7 +149,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS).drop("n"))
-    rows = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "toxic", "text").collect()
+    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").collect()
     rows = sorted(map(tuple, rows))
     return train([r[2] for r in rows], [r[1] for r in rows])
 
