@@ -110,9 +110,9 @@ def test_languages_of_unseen_texts(spark):
 
 def test_misspelt_insults_are_toxic():
     rng = random.Random(2)
-    clean = [" ".join(invented(rng, 50)) for _ in range(120)]
-    bad = [f"{t} you wretchedfool {' '.join(invented(rng, 40))}" for t in clean[:60]]
-    model = toxicity.train(clean + bad, [0] * 120 + [1] * 60)
+    clean = [" ".join(invented(rng, 50)) for _ in range(600)]
+    bad = [f"{' '.join(invented(rng, 30))} wretchedfool {' '.join(invented(rng, 20))}" for _ in range(600)]
+    model = toxicity.train(clean + bad, [0] * 600 + [1] * 600)
     unseen = [" ".join(invented(rng, 50)) for _ in range(40)]
     plain, known, misspelt = (model(pa.array([f"{t} {extra}" for t in unseen])) for extra in ("", "wretchedfool", "wretchedfooool"))
     assert (known > 0.5).mean() > 0.9 and plain.mean() < 0.5

@@ -135,7 +135,7 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
         weight_squares += toward**2
         bias_squares += error.sum()**2
         # Without a floor, n-grams of a single text would learn as fast as common ones.
-        vectors -= rate * down / (np.sqrt(squares) + 0.03 * np.sqrt(squares.max()) + 1e-9)
+        vectors -= rate * down / (np.sqrt(squares) + 0.01 * np.sqrt(squares.max()) + 1e-9)
         weights -= 0.1 * rate * toward / (np.sqrt(weight_squares) + 1e-6)
         bias -= rate * error.sum() / (np.sqrt(bias_squares) + 1e-6)
     ratings = np.zeros(BUCKETS, np.float32)
