@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +28,16 @@ from tillroll.session import new_work_dir
 
 #: A segment ends after the document with which it reaches so many ids.
 SEGMENT_TOKENS = 1 << 18
-#: Distinct pieces of text whose ids a task remembers.
-REMEMBERED = 400_000
+#: Distinct pieces of text whose ids a worker remembers.
+REMEMBERED = 800_000
 
 
 class PieceTokenizer:
     """Tokenises texts by way of their distinct pieces between spaces and line ends.
 
-    Right for tokenizers whose tokens never span or contain white space: the ids
-    of a text are then those of its pieces in a row, and each distinct piece is
-    given to the tokenizers library once.
+    Right for tokenizers whose tokens neither contain white space nor span a word and
+    the mark after it: the ids of a text are then those of its pieces in a row, and
+    each distinct piece is given to the tokenizers library once.
     """
 
     def __init__(self, file: str) -> None:
@@ -60,6 +61,7 @@ class PieceTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row (null: none), and the number of ids of each."""
         flat = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
+        flat = pc.replace_substring_regex(flat, r"([\pL\pN])([.,]) ", r"\1 \2 ")  # one piece for "word", "word," and "word."
         pieces = pc.split_pattern(flat, " ")
         coded = pc.list_flatten(pieces).dictionary_encode()
         distinct = coded.dictionary.to_pylist()
@@ -75,6 +77,12 @@ class PieceTokenizer:
         return ids, np.diff(total[bounds])
 
 
+@cache
+def piece_tokenizer(file: str) -> PieceTokenizer:
+    """One tokenizer for all tasks of a worker process."""
+    return PieceTokenizer(file)
+
+
 _SEGMENTS = "part int, segment int, first long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, block_starts array<int>, blocks binary"
 
 
@@ -102,7 +110,7 @@ def _segment_writer(tokenizer_file: str, end_id: int) -> Callable[[Iterator[pa.R
                                    ["part", "segment", "first", "n_tokens", "doc_ids", "doc_tokens", "block_starts", "blocks"])
 
         for batch in by_size(batches, most=SEGMENT_TOKENS * 4):
-            tokenizer = tokenizer or PieceTokenizer(tokenizer_file)
+            tokenizer = tokenizer or piece_tokenizer(tokenizer_file)
             part = batch.column("part")[0].as_py()
             found, n = tokenizer.encode(batch.column("text"))
             ids.append(np.insert(found, np.cumsum(n), end_id))

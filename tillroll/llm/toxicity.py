@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.language_id import held_out
@@ -146,9 +147,8 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on a bounded sample of labelled documents: of each label the
     ``SAMPLE_DOCS`` with the lowest hashed ids.  Null texts and labels are left out."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS).drop("n"))
+    chosen = reduce(DataFrame.union, [labels.where(F.col("toxic") == label).select("doc_id", F.lit(label).alias("toxic"))
+                                      .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS) for label in (0, 1)])
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").collect()
     rows = sorted(map(tuple, rows))
     return train([r[2] for r in rows], [r[1] for r in rows])
