@@ -62,11 +62,17 @@ def title_case(c: Column | str) -> Column:
     """
     runs = F.regexp_extract_all(_col(c), F.lit(_CASED_RUNS), F.lit(0))
     return F.array_join(
-        F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))),
+        F.transform(runs, lambda r: F.concat(_capital(F.substring(r, 1, 1)), F.lower(F.translate(F.substring(r, 2, 1 << 30), "İ", "i")))),
         "",
     )
 
 
+def _capital(letter: Column) -> Column:
+    """The upper-case form; of one with several letters (``ß``, ``ﬁ``) only the first is a capital."""
+    upper = F.upper(letter)
+    return F.concat(F.substring(upper, 1, 1), F.lower(F.substring(upper, 2, 8)))
+
+
 def clean_label(c: Column | str, fallback: str, stripped: bool = False) -> Column:
     """Strip, replace a null or blank value with ``fallback``, then title-case."""
     s = _col(c) if stripped else strip_ws(c)

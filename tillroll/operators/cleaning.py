@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import keep_first, row_reference
-from tillroll.operators.economics import with_order_economics
+from tillroll.operators.economics import economics_columns, with_order_economics
 from tillroll.operators.standardize import (
     standardized_customers,
     standardized_orders,
@@ -125,6 +126,7 @@ def flag_orders(raw: DataFrame, customers: DataFrame, products: DataFrame,
     known_customers = customers.select("customer_id", F.lit(True).alias("_customer_found"))
     known_products = products.select("product_id", F.col("unit_cost"), F.lit(True).alias("_product_found"))
     joined = std.join(known_customers, "customer_id", "left").join(known_products, "product_id", "left")
+    measures = economics_columns(*map(F.col, ("quantity", "unit_price", "discount", "unit_cost", "order_date")))
     invalid = (
         F.col("order_date").isNull()
         | F.col("quantity").isNull()
@@ -132,6 +134,8 @@ def flag_orders(raw: DataFrame, customers: DataFrame, products: DataFrame,
         | F.col("unit_price").isNull()
         | F.col("_customer_found").isNull()
         | F.col("_product_found").isNull()
+        # Mistyped figures can exceed the stored amounts; such a row would stop every load.
+        | reduce(Column.__or__, [measures[c].isNull() for c in ("revenue", "cost", "gross_profit")])
     )
     return (joined.withColumn(REJECT, _reject_reason("order_id", invalid, "invalid_order_or_missing_dimension"))
             .drop("_customer_found", "_product_found"))

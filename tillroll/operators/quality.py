@@ -135,6 +135,20 @@ DIAGNOSIS_RULES = {
         "Export dates as ISO yyyy-MM-dd and validate them at entry.",
     ),
 }
+DIAGNOSIS_RULES |= {
+    "invalid_return_or_missing_order": (
+        "Returns lack a readable date or refund, or belong to an order that cleaning rejected.",
+        "Repair the rejected orders first, then complete the remaining returns.",
+    ),
+    "missing_key": (
+        "Rows arrive without the id that identifies them.",
+        "Make the id mandatory in the system that exports the table.",
+    ),
+    "invalid_signup_date": (
+        "The signup date is empty or no calendar date.",
+        "Fill in the date from the account's first activity and require it for new accounts.",
+    ),
+}
 DEFAULT_DIAGNOSIS = (
     "Values break a data contract rule for this table.",
     "Review the rule with the source owner and correct the feeding process.",
@@ -165,21 +179,21 @@ def highest_risk_table(summary: DataFrame) -> DataFrame:
         F.coalesce("n", F.lit(0)).cast("bigint").alias("total_issues"))
 
 
-# Backlog template: priority, owner, action, success check.  ``{table}`` is
-# replaced by the highest-risk table.
+# What to do next, most urgent first: priority, owner, action, success check.
+# ``{table}`` is replaced by the highest-risk table.
 BACKLOG_TEMPLATE = (
-    ("P1", "Data engineering",
-     "Block or quarantine invalid rows of the {table} table before the KPI export runs.",
-     "No invalid {table} rows reach the KPI exports."),
-    ("P1", "Source system owners",
-     "Fix missing customer, product and order references and invalid quantities at the source.",
-     "Missing-reference and invalid-quantity issues fall to zero on the next run."),
-    ("P2", "Analytics engineering",
-     "Add KPI reconciliation against the warehouse to every dashboard-facing output.",
-     "Every published KPI export passes reconciliation."),
-    ("P3", "Data governance",
-     "Review the data contracts with source owners on a regular schedule.",
-     "Contract rules are reviewed and updated each quarter."),
+    ("P1", "Operator of the nightly batch",
+     "Quarantine the invalid rows of {table} before any KPI export is written.",
+     "The quality score of {table} is 0.99 or more in the next summary."),
+    ("P1", "Owners of the order and return systems",
+     "Correct orders and returns that name unknown records, and quantities that are not positive numbers.",
+     "The issue breakdown has no missing_foreign_key and no numeric_below_min rows."),
+    ("P2", "Maintainer of the dashboard tables",
+     "Compare each table behind a dashboard with warehouse totals (KPI reconciliation) whenever it is refreshed.",
+     "A refresh with a wrong total is recorded as a failed run."),
+    ("P3", "Approver of the contract rules",
+     "Go through the data contracts every three months and drop, add or tighten rules.",
+     "Each rule has a confirmation that is less than three months old."),
 )
 
 

@@ -39,7 +39,7 @@ from tillroll.operators.health import (
 )
 from tillroll.operators.observability import RUN_SCHEMA, run_id_for, run_summary, table_counts
 from tillroll.operators.quality import highest_risk_table, issue_log, quality_diagnosis, quality_summary, remediation_backlog
-from tillroll.plans.staging import staged_cleaning
+from tillroll.plans.staging import StagedCleaning
 from tillroll.sources.csv import read_csv_export, write_csv
 from tillroll.sources.warehouse import TABLE_SCHEMAS, Warehouse, schema_of
 
@@ -97,8 +97,8 @@ def export_exists(spark: SparkSession, layout: JobLayout, name: str) -> bool:
         return False
 
 
-def _staged(spark: SparkSession, raw: Mapping[str, DataFrame], layout: JobLayout, run_id: str) -> dict[str, Cleaned]:
-    return staged_cleaning(spark, raw, f"{layout.root}/staging/{run_id}")
+def _staged(spark: SparkSession, raw: Mapping[str, DataFrame], layout: JobLayout, run_id: str) -> Mapping[str, Cleaned]:
+    return StagedCleaning(spark, raw, f"{layout.root}/staging/{run_id}")
 
 
 def kpi_tables(warehouse: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -162,6 +162,7 @@ def _score_and_log(spark: SparkSession, layout: JobLayout, mode: str, raw: Mappi
     if failures:
         failed = _record(spark, record, "failed")
         warehouse.upsert_run(failed)
+        write_csv(failed, layout.export("pipeline_run_summary"))
         if not raise_on_failure:
             return failed
         raise HealthCheckFailed("Health checks failed: " + ", ".join(f"{r.check}:{r.subject}" for r in failures))

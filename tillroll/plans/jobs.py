@@ -66,7 +66,7 @@ def _data(spark: SparkSession, sf_dir: str) -> RetailData:
 
 
 def _raw(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return read_table(spark, sf_dir, name, spread=False)
+    return read_table(spark, sf_dir, name)
 
 
 def _rules(data: RetailData) -> list[ct.Rule]:
@@ -235,13 +235,9 @@ def table_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The run record of a full run with the standard clock.
-
-    A full load writes exactly the clean tables (the loader refuses anything
-    else), so loaded rows are the staged clean counts; no warehouse is
-    rewritten just to count it."""
+    """The run record of a full load with the standard clock."""
     d = _data(spark, sf_dir)
-    loaded = ql.row_counts(d.clean_tables(), "loaded_rows")
+    _, loaded = _full_load(spark, d, "run-summary")
     counts = count_tables(d.raw, d.clean_tables(), loaded)
     return run_record(spark, "full", RUN_STARTED, RUN_FINISHED, counts, _issue_log(d))
 
@@ -488,7 +484,7 @@ def incremental_batch(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
     export in arrival order."""
     d = _data(spark, sf_dir)
     batch = dict(d.raw)
-    batch["orders"] = append_feed(d.raw["orders"], read_order_feed(spark, sf_dir))
+    batch["orders"] = append_feed(d.raw["orders"], read_order_feed(spark, sf_dir), new_work_dir(spark, "order-batch"))
     return batch
 
 

@@ -11,6 +11,7 @@ pure lazy plans over the raw scans.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -19,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.cleaning import Cleaned, clean_all, quarantine_rows
 from tillroll.operators.contracts import load_rules, validate_contracts
 from tillroll.operators.quality import issue_log
-from tillroll.plans.staging import input_signature, staged_cleaning
+from tillroll.plans.staging import StagedCleaning, input_signature
 from tillroll.session import new_work_dir
 from tillroll.sources.raw import read_contract_rules, read_order_feed, read_raw_tables
 
 # (application id, input signature) -> staged cleaning of that input.
-_STAGED: dict[tuple, dict[str, Cleaned]] = {}
+_STAGED: dict[tuple, Mapping[str, Cleaned]] = {}
 # (application id, input signature) -> path of the staged issue log.
 _STAGED_ISSUES: dict[tuple, str] = {}
 
@@ -48,7 +49,7 @@ class RetailData:
         return cls(raw=raw, rules=rules, feed=feed, staged=staged)
 
     @cached_property
-    def cleaned(self) -> dict[str, Cleaned]:
+    def cleaned(self) -> Mapping[str, Cleaned]:
         if self._cleaned is not None:
             return self._cleaned
         if not self.staged:
@@ -56,7 +57,7 @@ class RetailData:
         spark = next(iter(self.raw.values())).sparkSession
         key = (spark.sparkContext.applicationId, input_signature(self.raw))
         if key not in _STAGED:
-            _STAGED[key] = staged_cleaning(spark, self.raw, new_work_dir(spark, "staged-cleaning"))
+            _STAGED[key] = StagedCleaning(spark, self.raw, new_work_dir(spark, "staged-cleaning"))
         return _STAGED[key]
 
     @property

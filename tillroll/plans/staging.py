@@ -4,50 +4,78 @@ The four cleaners feed many outputs (clean tables, quarantine, counts,
 KPIs).  Written once to shared storage, the flagged tables cut the lineage
 at every layer: later plans stay small, nothing is cleaned twice, and a lost
 executor recomputes from the staged files, not from the raw exports.
-Children are cleaned against the staged parents.
+Children are cleaned against the staged parents.  A table is staged when it is
+first asked for, with its parents alone.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators.cleaning import Cleaned, clean_customers, clean_products, finish_cleaning, flag_orders, \
     flag_returns
-from tillroll.sources.raw import FACT_TABLES, spread_small_scan
 
 STAGED_TABLES = ("customers", "products", "orders", "returns")
 
 
-def staged_cleaning(spark: SparkSession, raw: Mapping[str, DataFrame], folder: str) -> dict[str, Cleaned]:
-    """Clean the four tables through flagged tables written under ``folder``."""
-    def stage(table: str, flagged: DataFrame) -> Cleaned:
-        base = f"{folder.rstrip('/')}/{table}"
-        flagged.write.mode("overwrite").parquet(f"{base}/flagged")
-        cleaned = finish_cleaning(table, spark.read.parquet(f"{base}/flagged"))
+class StagedCleaning(Mapping[str, Cleaned]):
+    """The cleaned forms of the raw tables, written under ``folder`` on first use."""
+
+    def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame], folder: str):
+        self.spark = spark
+        self.raw = raw
+        self.folder = folder.rstrip("/")
+        self._staged: dict[str, Cleaned] = {}
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(STAGED_TABLES)
+
+    def __len__(self) -> int:
+        return len(STAGED_TABLES)
+
+    def __getitem__(self, table: str) -> Cleaned:
+        if table not in STAGED_TABLES:
+            raise KeyError(table)
+        if table not in self._staged or not self._readable(table):
+            self._staged[table] = self._stage(table)
+        return self._staged[table]
+
+    def _readable(self, table: str) -> bool:
+        """Whether the staged files are still there (work folders can be emptied)."""
+        try:
+            self.spark.read.parquet(f"{self.folder}/{table}/flagged")
+            self.spark.read.parquet(f"{self.folder}/{table}/clean")
+            return True
+        except AnalysisException:
+            return False
+
+    def _flagged(self, table: str) -> DataFrame:
+        if table == "customers":
+            return clean_customers(self.raw[table]).flagged
+        if table == "products":
+            return clean_products(self.raw[table]).flagged
+        if table == "orders":
+            return flag_orders(self.raw[table], self["customers"].clean, self["products"].clean)
+        return flag_returns(self.raw[table], self["orders"].clean)
+
+    def _stage(self, table: str) -> Cleaned:
+        base = f"{self.folder}/{table}"
+        self._flagged(table).write.mode("overwrite").parquet(f"{base}/flagged")
+        cleaned = finish_cleaning(table, self.spark.read.parquet(f"{base}/flagged"))
         # The clean table feeds nearly every later query: write it once too, so
         # they read it without repeating the de-duplication shuffle.
         cleaned.clean.write.mode("overwrite").parquet(f"{base}/clean")
-        return Cleaned(table, cleaned.key, cleaned.flagged, spark.read.parquet(f"{base}/clean"), cleaned.issues)
-
-    # Parsing and title-casing are the CPU-heavy part: spread narrow fact scans first.
-    orders_raw, returns_raw = (spread_small_scan(raw[t]) for t in FACT_TABLES)
-    customers = stage("customers", clean_customers(raw["customers"]).flagged)
-    products = stage("products", clean_products(raw["products"]).flagged)
-    orders = stage("orders", flag_orders(orders_raw, customers.clean, products.clean))
-    returns = stage("returns", flag_returns(returns_raw, orders.clean))
-    return {"customers": customers, "products": products, "orders": orders, "returns": returns}
+        return Cleaned(table, cleaned.key, cleaned.flagged, self.spark.read.parquet(f"{base}/clean"), cleaned.issues)
 
 
 def input_signature(frames: Mapping[str, DataFrame]) -> tuple:
-    """Identity of the files behind some scans: names, and for local files
-    size and modification time, so a changed input is staged again."""
-    sig = []
-    for name in sorted(frames):
-        for f in sorted(frames[name].inputFiles()):
-            path = f[len("file:"):] if f.startswith("file:") else f
-            stat = os.stat(path) if os.path.exists(path) else None
-            sig.append((name, f, stat.st_size if stat else None, stat.st_mtime_ns if stat else None))
-    return tuple(sig)
+    """Identity of the files behind some scans, by path, size and modification time, so
+    that a changed input is staged again.  Spark reads these itself, on any storage, and
+    sums them up in the tasks."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return tuple((name, *frames[name].select(file.alias("file")).agg(F.count("*"), F.min("file"), F.max("file"), F.bit_xor("file")).first())
+                 for name in sorted(frames))

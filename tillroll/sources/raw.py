@@ -24,43 +24,18 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer partitions than
-    there are cores.
-
-    A table stored as one large row group is read by a single task, which
-    would leave the CPU-heavy standardisation on one core.  Tables stored as
-    many files or row groups (any table at cluster scale) already have more
-    partitions than cores and are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # Hashing the unique export position spreads rows evenly and, unlike a
-    # round-robin split, needs no local sort to stay deterministic on retry.
-    if "line_seq" in df.columns:
-        return df.repartition(cores, "line_seq")
-    return df.repartition(cores)
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
-    df = spark.read.parquet(table_path(base_dir, name))
-    return spread_small_scan(df) if spread else df
-
-
-# Fact exports carry the bulk of the rows and of the parsing work; cleaning
-# spreads these when their scan is narrower than the cluster.
-FACT_TABLES = ("orders", "returns")
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def read_raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The four raw exports under their logical names, as plain scans."""
-    return {logical: read_table(spark, base_dir, stored, spread=False) for logical, stored in RAW_TABLE_NAMES.items()}
+    return {logical: read_table(spark, base_dir, stored) for logical, stored in RAW_TABLE_NAMES.items()}
 
 
 def read_contract_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, CONTRACT_RULES, spread=False)
+    return read_table(spark, base_dir, CONTRACT_RULES)
 
 
 def read_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, ORDER_FEED, spread=False)
+    return read_table(spark, base_dir, ORDER_FEED)

@@ -137,9 +137,13 @@ class Warehouse:
         return self.spark.createDataFrame(counts, "table_name string, loaded_rows bigint")
 
     def new_rows(self, table: str, batch: DataFrame) -> DataFrame:
-        """Batch rows whose key the table does not hold yet."""
-        key = PRIMARY_KEYS[table]
-        return self._conform(table, batch).join(self.read(table).select(key), key, "left_anti")
+        """Batch rows whose key the table does not hold yet.
+
+        The keys that both have are found first, on the side of the table, so a small
+        batch is broadcast and the stored rows are not shuffled for it."""
+        key, rows = PRIMARY_KEYS[table], self._conform(table, batch)
+        known = self.read(table).select(key).join(rows.select(key), key, "left_semi")
+        return rows.join(known, key, "left_anti")
 
     def load_incremental(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Append only rows with unseen keys; create absent tables first."""
@@ -148,7 +152,10 @@ class Warehouse:
         for table in TABLE_SCHEMAS:
             if table not in tables:
                 continue
-            fresh = self.new_rows(table, tables[table])
+            # Written once: the check and the load read the same rows.
+            path = f"{self.path}/_batches/{table}-{time.time_ns()}"
+            self.new_rows(table, tables[table]).write.parquet(path)
+            fresh = self.spark.read.parquet(path)
             self._check(table, fresh)
             counts.append((table, self._write(table, fresh, "append")))
         return self.spark.createDataFrame(counts, "table_name string, loaded_rows bigint")
