@@ -23,6 +23,7 @@ from tillroll.operators import kpis
 from tillroll.operators import models as md
 from tillroll.operators import quality as ql
 from tillroll.operators.cleaning import finish_cleaning, flag_orders
+from tillroll.operators.audit import refund_audit as audit_refunds
 from tillroll.operators.dedup import keep_first
 from tillroll.operators.economics import with_order_economics
 from tillroll.operators.health import quality_threshold as threshold_failures
@@ -445,6 +446,12 @@ def load_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     return appended
 
 
+def refund_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean orders whose refunds exceed their revenue or whose status and returns disagree."""
+    d = _data(spark, sf_dir)
+    return audit_refunds(d.orders, d.returns)
+
+
 def load_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Key and not-null violations of raw orders standardised only."""
     candidate = standardized_orders(_raw(spark, sf_dir, "raw_orders"), [])
