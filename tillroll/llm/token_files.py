@@ -109,7 +109,7 @@ def _segment_writer(tokenizer_file: str, end_id: int) -> Callable[[Iterator[pa.R
             return pa.record_batch([pa.array([v], k) for v, k in zip(row, kinds, strict=True)],
                                    ["part", "segment", "first", "n_tokens", "doc_ids", "doc_tokens", "block_starts", "blocks"])
 
-        for batch in by_size(batches, most=SEGMENT_TOKENS * 4):
+        for batch in by_size(batches, most=SEGMENT_TOKENS * 8):
             tokenizer = tokenizer or piece_tokenizer(tokenizer_file)
             part = batch.column("part")[0].as_py()
             found, n = tokenizer.encode(batch.column("text"))
@@ -151,10 +151,10 @@ def _read(spark: SparkSession, path: str, last: str, column: Callable[[list[np.n
                                       ["doc_id", "start", "n_tokens", last.split()[0]])
 
     segments = spark.read.parquet(path)
-    # One row for each written part: the ids in all parts before it.
+    # One row for each written part, of which there are as many as shuffle partitions: the ids in all parts before it.
     parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    return (segments.join(before, "part")
+    return (segments.join(F.broadcast(before), "part")
             .select("doc_ids", "doc_tokens", "block_starts", "blocks", (F.col("first") + F.col("before")).alias("first"))
             .mapInArrow(run, f"doc_id long, start long, n_tokens long, {last}"))
 
