@@ -3,6 +3,7 @@
     python -m tillroll full --raw /data/retail --out /shared/retail-job
     python -m tillroll incremental --raw /data/retail-next --out /shared/retail-job
     python -m tillroll validate --raw /data/retail
+    python -m tillroll refresh-kpis --out /shared/retail-job
 """
 
 from __future__ import annotations
@@ -17,20 +18,25 @@ from tillroll.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll")
-    parser.add_argument("command", choices=["full", "incremental", "validate"])
-    parser.add_argument("--raw", required=True, help="folder holding the raw Parquet tables")
+    parser.add_argument("command", choices=["full", "incremental", "validate", "refresh-kpis"])
+    parser.add_argument("--raw", help="folder holding the raw Parquet tables")
     parser.add_argument("--out", help="job folder on shared storage (warehouse, exports, reports)")
     parser.add_argument("--master", default=None, help="Spark master; default: the one spark-submit sets")
     parser.add_argument("--min-score", default="0.90", help="minimum table quality score of the health gate")
     args = parser.parse_args(argv)
 
+    if args.command != "validate" and not args.out:
+        parser.error("--out is required for a run")
+    if args.command != "refresh-kpis" and not args.raw:
+        parser.error("--raw is required")
     spark = build_session(args.master)
+    if args.command == "refresh-kpis":
+        batch_job.refresh_kpis(spark, args.out).show(truncate=False)
+        return
     data = RetailData.from_dir(spark, args.raw, staged=False)
     if args.command == "validate":
         batch_job.contract_validation_run(data.raw, data.rules).show(200, truncate=False)
         return
-    if not args.out:
-        parser.error("--out is required for a run")
     started = datetime.now(timezone.utc)
     run = batch_job.full_run if args.command == "full" else batch_job.incremental_run
     run(spark, data.raw, data.rules, args.out, started, None, args.min_score).show(truncate=False)

@@ -17,6 +17,8 @@ NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Wide exact type used by range checks, so that no rounding can move a value
 # across a bound.
 EXACT_DECIMAL = "decimal(38,18)"
+# For numbers below 10,000 that differ from a bound only beyond 18 decimals.
+FINE_DECIMAL = "decimal(38,34)"
 
 
 def _col(c: Column | str) -> Column:

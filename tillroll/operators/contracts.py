@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import normalize_id_or_empty, numeric_text, parse_date, strip_ws
-from tillroll.functions.numbers import EXACT_DECIMAL
+from tillroll.functions.numbers import EXACT_DECIMAL, FINE_DECIMAL
 from tillroll.operators.dedup import later_duplicates, row_reference
 
 CONTRACT_ISSUE_COLUMNS = ("table_name", "issue_type", "row_reference", "column_name", "issue_detail")
@@ -193,8 +193,12 @@ def _row_rule_issues(rule: Rule, checks: set[str], prepared: dict[str, Column]
                 inclusive = True if inclusive is None else inclusive
                 # Exact comparison; a number too large for the exact type falls
                 # back to a double comparison, which is exact at that magnitude.
-                cond = F.when(exact.isNotNull(), _outside(exact, F.lit(bound).cast(EXACT_DECIMAL), inclusive, below)
-                              ).otherwise(_outside(approx, F.lit(float(bound)), inclusive, below))
+                limit, rough = F.lit(bound).cast(EXACT_DECIMAL), _outside(approx, F.lit(float(bound)), inclusive, below)
+                # More than 18 decimals can round onto the bound: more digits decide, or against 0 the double's sign.
+                fine = _outside(text.try_cast(FINE_DECIMAL), F.lit(bound).try_cast(FINE_DECIMAL), inclusive, below)
+                at_bound = rough if float(bound) == 0 else F.coalesce(fine, _outside(exact, limit, inclusive, below))
+                cond = (F.when(exact.isNull(), rough).when(exact == limit, at_bound)
+                        .otherwise(_outside(exact, limit, inclusive, below)))
                 out.append((issue, c, f"{word} {_float_text(bound)}", F.coalesce(cond, F.lit(False))))
     elif rule.rule_type == ALLOWED_VALUES and "allowed_values" in checks and rule.value_list is not None:
         allowed = [v.lower() for v in rule.value_list if v is not None]

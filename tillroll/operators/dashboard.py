@@ -46,10 +46,11 @@ def growth_series(monthly: DataFrame) -> DataFrame:
 
 def filter_options(products: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct categories, segments and countries offered as filters."""
-    options = (products.select(F.lit("category").alias("dimension"), F.col("category").alias("value"))
-               .unionByName(customers.select(F.lit("segment").alias("dimension"), F.col("segment").alias("value")))
-               .unionByName(customers.select(F.lit("country").alias("dimension"), F.col("country").alias("value"))))
-    return options.distinct().orderBy("dimension", "value")
+    def values(df: DataFrame, *names: str) -> DataFrame:
+        return df.select(F.inline(F.array(*[F.struct(F.lit(n).alias("dimension"), F.col(n).alias("value"))
+                                            for n in names]))).distinct()
+
+    return values(products, "category").unionByName(values(customers, "segment", "country")).orderBy("dimension", "value")
 
 
 def product_slice_metrics(products: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
@@ -137,9 +138,19 @@ def top_return_reasons(returns_quality: DataFrame, n: int | None = None) -> Data
     return out.limit(n) if n is not None else out
 
 
-def profit_ratio_by_place(lines: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
+def _sums_with(orders: DataFrame, dimension: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Revenue, profit and orders per ``key`` with columns of its dimension.  Summed
+    before the join, so that it moves one row per key, however many orders a key has."""
+    sums = orders.groupBy(key).agg(F.sum("revenue").alias("revenue"), F.sum("gross_profit").alias("gross_profit"),
+                                   F.count("order_id").alias("orders"))
+    return sums.join(dimension.select(key, *columns), key)
+
+
+def profit_ratio_by_place(orders: DataFrame, customers: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
     """Profit ratio per country, and per city within the chosen countries
     (city rows by ratio ascending)."""
+    places = _sums_with(orders, customers, "customer_id", "country", "city")
+
     def measures(df: DataFrame, keys: list[str]) -> DataFrame:
         return df.groupBy(*keys).agg(F.sum("revenue").alias("rev"), F.sum("gross_profit").alias("gp"))
 
@@ -149,8 +160,8 @@ def profit_ratio_by_place(lines: DataFrame, countries: Sequence[str] | None = No
                          half_up_ratio(F.col("gp"), F.col("rev"), 4).alias("profit_ratio"),
                          F.lit(order).alias("_level_order"))
 
-    by_country = shape(measures(lines, ["country"]), "country", F.lit(None).cast("string"), 0)
-    by_city = shape(measures(lines.filter(_in("country", countries)), ["country", "city"]), "city", F.col("city"), 1)
+    by_country = shape(measures(places, ["country"]), "country", F.lit(None).cast("string"), 0)
+    by_city = shape(measures(places.filter(_in("country", countries)), ["country", "city"]), "city", F.col("city"), 1)
     return (by_country.unionByName(by_city)
             .orderBy("_level_order", F.when(F.col("level") == "country", F.col("country")),
                      F.asc_nulls_first("profit_ratio"), "city", "country")
@@ -161,14 +172,16 @@ def profit_ratio_by_place(lines: DataFrame, countries: Sequence[str] | None = No
 DRILL_PATHS = {"location": ("country", "city"), "product": ("category", "product_id")}
 
 
-def hierarchy_drilldown(lines: DataFrame) -> DataFrame:
+def hierarchy_drilldown(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue subtotals along each drill path as rollups: grand total,
     level1 and (level1, level2)."""
+    summed = {"location": _sums_with(orders, customers, "customer_id", "country", "city"),
+              "product": _sums_with(orders, products, "product_id", "category")}
     frames = []
     for path, (l1, l2) in DRILL_PATHS.items():
-        rolled = (lines.rollup(F.col(l1).alias("level1"), F.col(l2).alias("level2"))
+        rolled = (summed[path].rollup(F.col(l1).alias("level1"), F.col(l2).alias("level2"))
                   .agg(F.sum("revenue").alias("rev"), F.sum("gross_profit").alias("gp"),
-                       F.count("order_id").alias("orders"), F.grouping_id().alias("_gid")))
+                       F.sum("orders").alias("orders"), F.grouping_id().alias("_gid")))
         frames.append(rolled.select(
             F.lit(path).alias("path"),
             # grouping_id: 0 for (level1, level2), 1 for level1 alone, 3 for the total.

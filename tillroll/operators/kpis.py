@@ -64,8 +64,12 @@ def _product_measures(orders: DataFrame) -> DataFrame:
 
 
 def product_performance(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Per sold product: units, revenue, profit and margin; largest revenue
-    first, ties by product_id."""
+    """``product_figures``, largest revenue first, ties by product_id."""
+    return product_figures(orders, products).orderBy(F.desc("revenue"), "product_id")
+
+
+def product_figures(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per sold product: units, revenue, profit and margin, in no order."""
     measures = _product_measures(orders)
     return (measures.join(products.select("product_id", "product_name", "category"), "product_id", "inner")
             .select(
@@ -74,12 +78,16 @@ def product_performance(orders: DataFrame, products: DataFrame) -> DataFrame:
                 money(F.col("rev")).alias("revenue"),
                 money(F.col("gp")).alias("gross_profit"),
                 half_up_ratio(F.col("gp"), F.col("rev"), RATIO).alias("gross_margin"),
-            ).orderBy(F.desc("revenue"), "product_id"))
+            ))
 
 
 def customer_analysis(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per buying customer: orders, revenue, AOV and a repeat flag; largest
-    revenue first, ties by customer_id."""
+    """``customer_figures``, largest revenue first, ties by customer_id."""
+    return customer_figures(orders, customers).orderBy(F.desc("revenue"), "customer_id")
+
+
+def customer_figures(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per buying customer: orders, revenue, AOV and a repeat flag, in no order."""
     measures = orders.groupBy("customer_id").agg(F.count("order_id").alias("orders"), F.sum("revenue").alias("rev"))
     attrs = customers.select("customer_id", "customer_name", "segment", "country", "city")
     return (measures.join(attrs, "customer_id", "inner")
@@ -89,7 +97,7 @@ def customer_analysis(orders: DataFrame, customers: DataFrame) -> DataFrame:
                 money(F.col("rev")).alias("revenue"),
                 half_up_ratio(F.col("rev"), F.col("orders"), 2).alias("average_order_value"),
                 F.when(F.col("orders") > 1, 1).otherwise(0).cast("int").alias("repeat_customer"),
-            ).orderBy(F.desc("revenue"), "customer_id"))
+            ))
 
 
 def returns_quality(returns: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ Layout of a job folder (``root``, on shared storage)::
     root/exports/{executive_overview,...}                               eight CSV exports
     root/reports/{quality_diagnosis,remediation_backlog}                CSV
     root/staging/<run id>/{customers,...}                               flagged rows, Parquet
+    root/issue_history                                                  issue counts of every run, Parquet
 
 Each cleaner's flagged rows are written once to staging; the clean tables and
 the quarantine are both read from there, and children are cleaned against the
@@ -17,18 +18,20 @@ KPIs are computed from the written warehouse, never from the cleaning plan.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators import kpis
-from tillroll.operators.cleaning import Cleaned, quarantine_rows
+from tillroll.operators.cleaning import Cleaned, clean_orders, quarantine_rows
 from tillroll.operators.contracts import assert_required_columns, contract_issues, load_rules
 from tillroll.operators.health import (
     DEFAULT_MINIMUM_SCORE,
@@ -40,7 +43,7 @@ from tillroll.operators.health import (
 from tillroll.operators.observability import RUN_SCHEMA, run_id_for, run_summary, table_counts
 from tillroll.operators.quality import highest_risk_table, issue_log, quality_diagnosis, quality_summary, remediation_backlog
 from tillroll.plans.staging import StagedCleaning
-from tillroll.sources.csv import read_csv_export, write_csv
+from tillroll.sources.csv import number_lines, read_csv_export, scan_csv, write_csv
 from tillroll.sources.warehouse import TABLE_SCHEMAS, Warehouse, schema_of
 
 EXPORT_NAMES = ("executive_overview", "monthly_revenue", "product_performance", "customer_analysis",
@@ -83,6 +86,9 @@ class JobLayout:
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
+    @property
+    def issue_history(self) -> str:
+        return f"{self.root}/issue_history"
 
 
 def read_export(spark: SparkSession, layout: JobLayout, name: str) -> DataFrame:
@@ -127,6 +133,42 @@ def health_failures(spark: SparkSession, layout: JobLayout,
     return failures_table(spark, missing, threshold, reconciliation)
 
 
+def keep_issue_counts(layout: JobLayout, run_id: str, rows_read: DataFrame, issues: DataFrame,
+                      landed_on: date | None = None) -> None:
+    """Add a run's issue counts to the history; ``rows_read`` has (table_name, rows_read)."""
+    found = issues.groupBy("table_name", "issue_type").agg(F.count("*").alias("issue_count"))
+    (rows_read.join(found, "table_name", "left")
+     .select(F.lit(run_id).alias("run_id"), F.lit(landed_on).cast("date").alias("landed_on"), "table_name", "rows_read",
+             "issue_type", "issue_count", F.lit(time.time_ns()).alias("recorded_at_ns"))
+     .write.mode("append").parquet(layout.issue_history))
+
+
+def issue_history(spark: SparkSession, layout: JobLayout) -> DataFrame:
+    """Issue counts of every run; a repeated run counts as it was last recorded."""
+    last = F.max("recorded_at_ns").over(Window.partitionBy("run_id"))
+    return (spark.read.parquet(layout.issue_history).withColumn("last", last)
+            .where("recorded_at_ns = last").drop("recorded_at_ns", "last"))
+
+
+def check_delivery(spark: SparkSession, orders: DataFrame, raw: Mapping[str, DataFrame], rules, root: str,
+                   started_at: datetime, finished_at: datetime | None = None, landed_on: date | None = None) -> DataFrame:
+    """Validate and clean one delivery of orders without loading it: log the run and keep its
+    issue counts.  References are checked against the raw tables and the warehouse."""
+    rule_list = [r for r in load_rules(rules) if r.table_name == "orders"]
+    layout, run_id = JobLayout(root.rstrip("/")), run_id_for(started_at)
+    warehouse = Warehouse(spark, layout.warehouse)
+    contract = contract_issues({**raw, "orders": orders}, rule_list)
+    cleaned = clean_orders(orders, warehouse.read("customers"), warehouse.read("products"))
+    counts = table_counts({"orders": orders}, {"orders": cleaned.clean})
+    counts = spark.createDataFrame(counts.collect(), counts.schema)  # one row, used twice
+    keep_issue_counts(layout, run_id, counts.select("table_name", F.col("raw_rows").alias("rows_read")),
+                      issue_log(contract, cleaned.issues), landed_on)
+    found = issue_history(spark, layout).where(F.col("run_id") == run_id).agg(F.sum("issue_count")).first()[0]
+    record = _record(spark, run_summary(spark, "check", started_at, finished_at or _now(), counts, spark.range(found or 0)))
+    warehouse.upsert_run(record)
+    return record
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -154,6 +196,7 @@ def _score_and_log(spark: SparkSession, layout: JobLayout, mode: str, raw: Mappi
     summary = read_export(spark, layout, "data_quality_summary")
     write_csv(quality_diagnosis(issues), layout.report("quality_diagnosis"))
     write_csv(remediation_backlog(spark, highest_risk_table(summary)), layout.report("remediation_backlog"))
+    keep_issue_counts(layout, run_id_for(started_at), summary.select("table_name", F.col("raw_rows").alias("rows_read")), issues)
     counts = table_counts(raw, clean, loaded)
     record = _record(spark, run_summary(spark, mode, started_at, finished_at or _now(), counts, issues))
     write_csv(record, layout.export("pipeline_run_summary"))
@@ -170,8 +213,11 @@ def _score_and_log(spark: SparkSession, layout: JobLayout, mode: str, raw: Mappi
 
 
 def full_run(spark: SparkSession, raw: Mapping[str, DataFrame], rules, root: str, started_at: datetime,
-             finished_at: datetime | None = None, minimum=DEFAULT_MINIMUM_SCORE) -> DataFrame:
-    """Full mode: replace the warehouse with this data and return the run record."""
+             finished_at: datetime | None = None, minimum=DEFAULT_MINIMUM_SCORE,
+             raise_on_failure: bool = True) -> DataFrame:
+    """Full mode: replace the warehouse with this data and return the run record.
+    A failed health gate records the run as failed and raises, unless
+    ``raise_on_failure`` is false."""
     rule_list = load_rules(rules)
     assert_required_columns(raw, rule_list)
     layout = JobLayout(root.rstrip("/"))
@@ -184,7 +230,51 @@ def full_run(spark: SparkSession, raw: Mapping[str, DataFrame], rules, root: str
     for table, df in warehouse.tables().items():
         write_csv(df, layout.clean_export(table))
     return _score_and_log(spark, layout, "full", raw, cleaned, contract, loaded, warehouse, started_at, finished_at,
-                          minimum)
+                          minimum, raise_on_failure)
+
+
+# What the control total of a loaded table sums; customers have no amount.
+CONTROL_AMOUNTS = {"customers": None, "products": "unit_price", "orders": "revenue", "returns": "refunded_amount"}
+
+
+def load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per table of the last full run: rows read, clean and loaded, issues and a control
+    total of the loaded amounts, to compare with the source system."""
+    layout = JobLayout(root.rstrip("/"))
+    loaded = reduce(DataFrame.unionByName, [
+        df.agg(F.count("*").alias("loaded_rows"),
+               (F.sum(CONTROL_AMOUNTS[t]) if CONTROL_AMOUNTS[t] else F.lit(None)).cast("decimal(38,4)").alias("control_total"))
+        .withColumn("table_name", F.lit(t)) for t, df in Warehouse(spark, layout.warehouse).tables().items()])
+    return read_export(spark, layout, "data_quality_summary").join(loaded, "table_name").select(
+        "table_name", "raw_rows", "clean_rows", "loaded_rows", "validation_issues", "control_total")
+
+
+def full_run_from_csv(spark: SparkSession, exports: Mapping[str, str], rules, root: str, started_at: datetime,
+                      finished_at: datetime | None = None, minimum=DEFAULT_MINIMUM_SCORE,
+                      raise_on_failure: bool = True) -> DataFrame:
+    """``full_run`` over headered CSV exports (table name -> path); a row's position in its
+    export decides which copy of a key comes first."""
+    scans = {t: scan_csv(spark, path, with_position=True) for t, path in exports.items()}
+    assert_required_columns(scans, load_rules(rules))
+    folder = f"{root.rstrip('/')}/staging/{run_id_for(started_at)}-csv-{time.time_ns()}"
+    raw = {t: number_lines(scan, f"{folder}/{t}") for t, scan in scans.items()}
+    return full_run(spark, raw, rules, root, started_at, finished_at, minimum, raise_on_failure)
+
+
+# The amount that each KPI export can be checked by.
+KPI_AMOUNTS = {"executive_overview": "total_revenue", "monthly_revenue": "revenue", "product_performance": "revenue",
+               "customer_analysis": "revenue", "returns_quality": "refunded_amount"}
+
+
+def refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the five KPI exports from the warehouse alone; the other exports stay.
+    Returns rows and total amount read back from each."""
+    layout = JobLayout(root.rstrip("/"))
+    for name, df in kpi_tables(Warehouse(spark, layout.warehouse).tables()).items():
+        write_csv(df, layout.export(name))
+    return reduce(DataFrame.unionByName, [
+        read_export(spark, layout, name).agg(F.count("*").alias("row_count"), F.sum(amount).cast("decimal(38,2)").alias("amount"))
+        .select(F.lit(name).alias("export_name"), "row_count", "amount") for name, amount in KPI_AMOUNTS.items()])
 
 
 def incremental_run(spark: SparkSession, batch: Mapping[str, DataFrame], rules, root: str, started_at: datetime,
@@ -244,5 +334,6 @@ def write_kpi_exports(spark: SparkSession, layout: JobLayout, warehouse: Mapping
     return out
 
 
-__all__ = ["EXPORT_NAMES", "JobLayout", "contract_validation_run", "full_run", "health_failures", "incremental_run",
-           "kpi_tables", "read_export", "schema_of", "write_kpi_exports"]
+__all__ = ["EXPORT_NAMES", "JobLayout", "check_delivery", "contract_validation_run", "full_run", "full_run_from_csv",
+           "health_failures", "incremental_run", "issue_history", "kpi_tables", "load_report", "read_export",
+           "refresh_kpis", "schema_of", "write_kpi_exports"]

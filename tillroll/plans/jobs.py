@@ -10,7 +10,7 @@ session's checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from tillroll.operators import dashboard as db
 from tillroll.operators import kpis
 from tillroll.operators import models as md
 from tillroll.operators import quality as ql
+from tillroll.operators import trend
 from tillroll.operators.cleaning import finish_cleaning, flag_orders
 from tillroll.operators.audit import refund_audit as audit_refunds
 from tillroll.operators.dedup import keep_first
@@ -45,7 +46,7 @@ from tillroll.plans import batch_job
 from tillroll.plans.retail import RetailData
 from tillroll.session import new_work_dir
 from tillroll.sources.csv import read_csv_export, write_csv
-from tillroll.sources.feed import append_feed, feed_as_export
+from tillroll.sources.feed import append_feed, feed_as_export, number_by_day
 from tillroll.sources.raw import read_order_feed, read_table
 from tillroll.sources.warehouse import Warehouse, constraint_violations, not_null_columns, schema_of
 
@@ -341,8 +342,18 @@ def warehouse_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # -- dashboard and BI views ----------------------------------------------------------------------------------------
 
+def _product_figures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    d = _data(spark, sf_dir)
+    return kpis.product_figures(d.orders, d.products)
+
+
+def _customer_figures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    d = _data(spark, sf_dir)
+    return kpis.customer_figures(d.orders, d.customers)
+
+
 def revenue_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.revenue_by_category(product_performance(spark, sf_dir))
+    return db.revenue_by_category(_product_figures(spark, sf_dir))
 
 
 def best_month(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -358,31 +369,31 @@ def growth_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def filter_options(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.filter_options(product_performance(spark, sf_dir), customer_analysis(spark, sf_dir))
+    return db.filter_options(_product_figures(spark, sf_dir), _customer_figures(spark, sf_dir))
 
 
 def product_slice_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.product_slice_metrics(product_performance(spark, sf_dir), CATEGORIES)
+    return db.product_slice_metrics(_product_figures(spark, sf_dir), CATEGORIES)
 
 
 def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.top_products(product_performance(spark, sf_dir), CATEGORIES, 12)
+    return db.top_products(_product_figures(spark, sf_dir), CATEGORIES, 12)
 
 
 def margin_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.margin_by_category(product_performance(spark, sf_dir), CATEGORIES)
+    return db.margin_by_category(_product_figures(spark, sf_dir), CATEGORIES)
 
 
 def customer_slice_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.customer_slice_metrics(customer_analysis(spark, sf_dir), SEGMENTS, COUNTRIES)
+    return db.customer_slice_metrics(_customer_figures(spark, sf_dir), SEGMENTS, COUNTRIES)
 
 
 def revenue_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.revenue_by_segment(customer_analysis(spark, sf_dir), SEGMENTS, COUNTRIES)
+    return db.revenue_by_segment(_customer_figures(spark, sf_dir), SEGMENTS, COUNTRIES)
 
 
 def top_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.top_customers(customer_analysis(spark, sf_dir), SEGMENTS, COUNTRIES, 12)
+    return db.top_customers(_customer_figures(spark, sf_dir), SEGMENTS, COUNTRIES, 12)
 
 
 def refunds_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -390,15 +401,15 @@ def refunds_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def product_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.product_ranking(product_performance(spark, sf_dir), 10)
+    return db.product_ranking(_product_figures(spark, sf_dir), 10)
 
 
 def repeat_vs_one_time(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.repeat_vs_one_time(customer_analysis(spark, sf_dir))
+    return db.repeat_vs_one_time(_customer_figures(spark, sf_dir))
 
 
 def revenue_by_geography(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.revenue_by_geography(customer_analysis(spark, sf_dir))
+    return db.revenue_by_geography(_customer_figures(spark, sf_dir))
 
 
 def refunds_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -410,11 +421,13 @@ def top_return_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def profit_ratio_by_place(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.profit_ratio_by_place(int_order_lines(spark, sf_dir), DRILL_COUNTRIES)
+    d = _data(spark, sf_dir)
+    return db.profit_ratio_by_place(d.orders, d.customers, DRILL_COUNTRIES)
 
 
 def hierarchy_drilldown(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return db.hierarchy_drilldown(int_order_lines(spark, sf_dir))
+    d = _data(spark, sf_dir)
+    return db.hierarchy_drilldown(d.orders, d.customers, d.products)
 
 
 # -- loading, exports and runs ---------------------------------------------------------------------------------
@@ -452,6 +465,52 @@ def refund_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit_refunds(d.orders, d.returns)
 
 
+def revenue_change_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each month's revenue change came from."""
+    d = _data(spark, sf_dir)
+    return trend.revenue_change_drivers(d.orders, d.customers, d.products)
+
+
+def _load_feed(spark: SparkSession, sf_dir: str, d: RetailData, warehouse: Warehouse) -> None:
+    warehouse.load_incremental({"orders": clean_feed(read_order_feed(spark, sf_dir), d.customers, d.products)})
+
+
+def stale_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders of the loaded warehouse that later deliveries changed."""
+    d = _data(spark, sf_dir)
+    warehouse, _ = _full_load(spark, d, "stale-orders")
+    _load_feed(spark, sf_dir, d, warehouse)
+    return trend.stale_orders(warehouse.read("orders"), read_order_feed(spark, sf_dir), d.customers, d.products)
+
+
+def refresh_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export the KPIs of a full load, append the landed orders, and export them again."""
+    d = _data(spark, sf_dir)
+    root = new_work_dir(spark, "refresh-kpis")
+    warehouse = Warehouse(spark, batch_job.JobLayout(root).warehouse)
+    warehouse.load_full(d.clean_tables())
+    batch_job.refresh_kpis(spark, root)
+    _load_feed(spark, sf_dir, d, warehouse)
+    return batch_job.refresh_kpis(spark, root)
+
+
+def issue_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Issues of a full run and of each day's landed orders after it, run by run."""
+    d = _data(spark, sf_dir)
+    root = new_work_dir(spark, "issue-trend")
+    batch_job.full_run(spark, d.raw, d.rules, root, RUN_STARTED, RUN_FINISHED, raise_on_failure=False)
+    landed = f"{root}/landed"
+    number_by_day(read_order_feed(spark, sf_dir)).write.partitionBy("landed_on").parquet(landed)
+    deliveries = spark.read.parquet(landed)
+    # One run per day, as they were delivered; each reads its own day's files.
+    days = [r.landed_on for r in deliveries.select("landed_on").distinct().orderBy("landed_on").collect()]
+    for i, day in enumerate(days, 1):
+        orders = deliveries.where(F.col("landed_on") == F.lit(day)).drop("landed_on")
+        batch_job.check_delivery(spark, orders, d.raw, d.rules, root, RUN_STARTED + timedelta(days=i),
+                                 RUN_FINISHED + timedelta(days=i), day)
+    return trend.issue_trend(batch_job.issue_history(spark, batch_job.JobLayout(root)))
+
+
 def load_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Key and not-null violations of raw orders standardised only."""
     candidate = standardized_orders(_raw(spark, sf_dir, "raw_orders"), [])
