@@ -108,6 +108,12 @@ def test_languages_of_unseen_texts(spark):
     assert all(r["lang_pred"] == ("aa", "mm")[r["doc_id"] % 2] for r in found)
 
 
+def test_texts_without_letters_have_no_language():
+    sizes = language_id.LanguageSizes({"aa": b"some words of one language", "mm": b"jene Worte der anderen"})
+    assert [sizes.judge(t)[0] for t in (None, "", "12 ...", "\u00b2 \u00bd")] == ["und"] * 4
+    assert sizes.judge("words")[0] == "aa"
+
+
 def test_misspelt_insults_are_toxic():
     rng = random.Random(2)
     clean = [" ".join(invented(rng, 50)) for _ in range(600)]

@@ -86,7 +86,7 @@ class LanguageSizes:
 
     def judge(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score and whether the margin is clear."""
-        if text is None or not self.langs or not (words := plain_words(text)):
+        if text is None or not self.langs or not any(map(str.isalpha, words := plain_words(text))):
             return UNKNOWN, 0.0, False
         sizes = self(words)
         best = int(np.argmin(sizes))
