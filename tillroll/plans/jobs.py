@@ -559,11 +559,11 @@ def incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     landed order files; per-table counts of the incremental run.
 
     Re-sent order ids in the feed count as duplicate-key issues of the
-    batch, so its orders score can fall below the gate's minimum; the run is
-    then logged as failed and its counts are still returned.
+    batch, so its orders score can fall below the gate's minimum.  A run that
+    fails the gate is logged as failed; its rows stay and the counts are returned.
     """
     d = _data(spark, sf_dir)
     root = new_work_dir(spark, "incremental-run")
-    batch_job.full_run(spark, d.raw, d.rules, root, RUN_STARTED, RUN_FINISHED)
+    batch_job.full_run(spark, d.raw, d.rules, root, RUN_STARTED, RUN_FINISHED, raise_on_failure=False)
     return batch_job.incremental_run(spark, incremental_batch(spark, sf_dir), d.rules, root, INCREMENTAL_STARTED,
                                      INCREMENTAL_FINISHED, raise_on_failure=False)
