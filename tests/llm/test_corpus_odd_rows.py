@@ -85,3 +85,11 @@ def test_mix_meets_targets(spark):
         small = F.col(column).isin("small", "de")
         got = mixed.agg(F.sum(F.when(small, F.col("probability") * F.col("tokens"))) / F.sum(F.col("probability") * F.col("tokens"))).first()[0]
         assert abs(got - want) < 1e-3
+
+
+def test_a_tiny_source_leaves_the_mix_its_size(spark):
+    rows = [(i, "x" * 400, "en", "alone" if i == 0 else ("big", "small")[i % 10 == 0]) for i in range(3001)]
+    drawn = source_mixing.draw_mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    held = {r["source"]: r["count"] for r in drawn.groupBy("source").count().collect()}
+    assert held["alone"] == 1 and held["small"] == 300
+    assert abs(sum(held.values()) - source_mixing.BUDGET * 3001) < 100

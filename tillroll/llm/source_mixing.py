@@ -3,7 +3,8 @@
 The corpus is summed up by source, language and topic.  The token weights of these
 cells are scaled to each target in turn (how much of the whole each source, each
 language and each topic should have) until all hold at once.  A document is then
-drawn with a probability in proportion to its cell's factor.
+drawn with a probability in proportion to its cell's factor, at a scale that fills a
+token budget.  Cells too small for their share of the budget are kept whole.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ TEMPERS = {"source": 0.7, "lang": 0.9, "topic": 1.0}
 TOLERANCE = 1e-4
 #: Rounds of scaling before the weights are written and measured, and in all.
 ROUNDS, MOST_ROUNDS = 4, 40
+#: Tokens of the drawn mix for each token of the corpus.
+BUDGET = 0.85
 SEED = 29
 
 
@@ -74,32 +77,54 @@ def rake(cells: DataFrame, margins: list[str]) -> DataFrame:
     return weighted
 
 
-def mix_documents(docs: DataFrame, tempers: Mapping[str, float] = TEMPERS) -> DataFrame:
+def budget_scale(cells: DataFrame, budget: float) -> float:
+    """The scale at which min(1, scale * factor) of each cell's tokens are ``budget`` of all tokens.
+
+    Cells that reach 1 are set aside whole and the others share the rest of the budget,
+    until no further cell reaches 1.  The scale only rises, and never beyond the right one.
+    """
+    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
+    if budget >= 1 or not total:
+        return float("inf")
+    scale = 0.0
+    while True:
+        whole = F.col("factor") * scale >= 1
+        kept, shared = cells.agg(F.sum(F.when(whole, F.col("tokens")).otherwise(0.0)), F.sum(F.when(whole, 0.0).otherwise(F.col("weight")))).first()
+        raised = (budget * total - kept) / shared if shared else scale
+        if raised <= scale * (1 + 1e-9):
+            return scale
+        scale = raised
+
+
+def mix_documents(docs: DataFrame, tempers: Mapping[str, float] = TEMPERS, budget: float | None = None) -> DataFrame:
     """Every document with its probability and whether it is drawn.
 
-    Probabilities follow the calibrated factors exactly; the highest is 1.  The draw
-    depends on the id alone, so documents with one id are drawn or left together if
-    their cells agree.  The columns of ``docs`` stand in the struct ``row``.
+    ``budget`` is the expected size of the mix, in tokens for each token of ``docs``.
+    Cells with too few tokens for their share of it are kept whole, and the others fill
+    the budget in proportion to their factors.  Without a budget the mix is the largest
+    that meets all targets exactly, which a single small source can make very small.
+    The draw depends on the id alone, so documents with one id are drawn or left together
+    if their cells agree.  The columns of ``docs`` stand in the struct ``row``.
     """
     margins = list(tempers)
     known = described(docs)
     cells = known.groupBy(*margins).agg(F.sum("tokens").alias("tokens"))
     folder = new_work_dir(docs.sparkSession, "mixing-cells")
     cells.write.parquet(folder)
-    raked = rake(tempered_targets(docs.sparkSession.read.parquet(folder), tempers), margins)
-    factors = raked.select(*[F.col(m).alias(f"of_{m}") for m in margins], (F.col("weight") / F.col("tokens")).alias("factor"))
-    highest = factors.agg(F.max("factor")).first()[0] or 1.0
+    raked = rake(tempered_targets(docs.sparkSession.read.parquet(folder), tempers), margins).withColumn("factor", F.col("weight") / F.col("tokens"))
+    scale = 1 / (raked.agg(F.max("factor")).first()[0] or 1.0) if budget is None else budget_scale(raked, budget)
+    factors = raked.select(*[F.col(m).alias(f"of_{m}") for m in margins], "factor")
     same = [known[m].eqNullSafe(factors[f"of_{m}"]) for m in margins]
-    return (known.join(factors, same).withColumn("probability", F.col("factor") / highest)
+    return (known.join(factors, same).withColumn("probability", F.least(F.col("factor") * scale, F.lit(1.0)))
             .withColumn("selected", F.col("draw") < F.col("probability")).drop("factor", "draw", *[f"of_{m}" for m in margins]))
 
 
-def draw_mix(docs: DataFrame, tempers: Mapping[str, float] = TEMPERS) -> DataFrame:
+def draw_mix(docs: DataFrame, tempers: Mapping[str, float] = TEMPERS, budget: float = BUDGET) -> DataFrame:
     """The drawn documents with all their columns."""
-    return mix_documents(docs, tempers).where("selected").select("row.*")
+    return mix_documents(docs, tempers, budget).where("selected").select("row.*")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability of every document under the target mix, and whether it is drawn."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source", "lang")
-    return mix_documents(docs).drop("row")
+    return mix_documents(docs, budget=BUDGET).drop("row")
