@@ -1,4 +1,4 @@
-"""Corpus operators against brute force, round trips and held-out texts (all texts are made up for the tests)."""
+"""Corpus operators against brute force, round trips and held-out texts (all texts but the standard licence headers are made up for the tests)."""
 
 from __future__ import annotations
 
@@ -99,6 +99,28 @@ def test_licence_notices(spark):
     assert found == [(1, 1, 1, "mit", "mit"), (2, 0, 5, "apache-2,cc-by-nc", "apache-2,cc-by-nc"), (0, None, None, "", "gpl-3"), (0, None, None, "", "")]
 
 
+def test_standard_licence_headers(spark):
+    headers = {
+        "gpl-2": """# This program is free software; you can redistribute it and/or modify
+            # it under the terms of the GNU General Public License as published by
+            # the Free Software Foundation; either version 2 of the License, or
+            # (at your option) any later version.""",
+        "gpl-3": """it under the terms of the GNU General Public License as published by
+            the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+        "mpl-2": """/* This Source Code Form is subject to the terms of the Mozilla Public
+            * License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one */""",
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+            of this software and associated documentation files (the "Software"), to deal in the Software without restriction""",
+        "bsd": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "apache-2": "SPDX-License-Identifier: Apache-2.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(headers.values())), "doc_id long, text string")
+    found = license_scan.scan_licences(docs).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == list(headers)
+    assert all(r["score"] > 0.9 and r["n_base"] == 0 for r in found)
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(1)
     known = [invented(rng, 50), invented(rng, 50)]

@@ -4,7 +4,8 @@ The words that licence notices are made of are indexed with their places in each
 document.  A notice is looked up by its rarest word first (by the documents that
 have each word): the places of its words, less their positions in the notice, are
 intersected from the rarest to the commonest, which leaves the places where its key
-phrase stands whole.  Most documents lack the rarest word and are done at once.
+phrase stands whole.  Most documents lack the rarest word and are done at once.  A
+licence has several notices, since its header, title and body are worded differently.
 """
 
 from __future__ import annotations
@@ -22,33 +23,68 @@ from tillroll.session import new_work_dir
 
 @dataclass(frozen=True)
 class Notice:
-    """A licence notice: the key phrase that must stand whole, and a usual wording around it."""
+    """One wording of a licence: the key phrase that must stand whole, and the usual words around it, if any."""
 
     label: str
     key: str
-    wording: str
+    wording: str = ""
     base: bool = False
 
+    @property
+    def words(self) -> list[str]:
+        """The usual wording, which holds the key phrase."""
+        return (self.wording or self.key).split()
 
+
+#: Each licence by its short notices and file header, its title, and a passage of its body that no other licence has.
 NOTICES = (
     Notice("mit", "under the mit license", "released under the mit license", base=True),
+    Notice("mit", "spdx license identifier mit"),
+    Notice("mit", "the mit license mit"),
+    Notice("mit", "mit license copyright"),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     Notice("apache-2", "apache license version 2", "licensed under the apache license version 2 0", base=True),
+    Notice("apache-2", "spdx license identifier apache 2 0"),
+    Notice("apache-2", "under the apache 2 0 license"),
+    Notice("apache-2", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
     Notice("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0", base=True),
+    Notice("cc-by-nc", "creativecommons org licenses by nc"),
+    Notice("cc-by-nc", "creative commons attribution noncommercial", "licensed under a creative commons attribution noncommercial 4 0 international license"),
     Notice("gpl-2", "gnu general public license version 2", "licensed under the gnu general public license version 2"),
+    Notice("gpl-2", "spdx license identifier gpl 2 0"),
+    Notice("gpl-2", "gnu general public license as published by the free software foundation version 2"),
+    Notice("gpl-2", "gnu general public license as published by the free software foundation either version 2",
+           "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license"),
+    Notice("gpl-2", "gnu general public license is intended to guarantee your freedom to share and change free software"),
     Notice("gpl-3", "gnu general public license version 3", "licensed under the gnu general public license version 3"),
+    Notice("gpl-3", "spdx license identifier gpl 3 0"),
+    Notice("gpl-3", "gnu general public license as published by the free software foundation version 3"),
+    Notice("gpl-3", "gnu general public license as published by the free software foundation either version 3",
+           "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license"),
+    Notice("gpl-3", "gnu general public license is a free copyleft license for software"),
     Notice("lgpl", "gnu lesser general public license", "licensed under the gnu lesser general public license"),
+    Notice("lgpl", "gnu library general public license"),
+    Notice("lgpl", "spdx license identifier lgpl"),
     Notice("mpl-2", "mozilla public license version 2", "subject to the terms of the mozilla public license version 2 0"),
+    Notice("mpl-2", "mozilla public license v 2 0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    Notice("mpl-2", "spdx license identifier mpl 2 0"),
+    Notice("mpl-2", "that creates contributes to the creation of or owns covered software"),
     Notice("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
+    Notice("bsd", "governed by a bsd style license", "use of this source code is governed by a bsd style license that can be found in the license file"),
+    Notice("bsd", "under the bsd license"),
+    Notice("bsd", "bsd 2 clause"),
+    Notice("bsd", "bsd 3 clause"),
 )
 
 
 def licence_word_index(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
-    """(doc_id, n_words, found): the notices' words in each document, with their places from 0."""
-    vocabulary = sorted({w for n in notices for w in n.wording.split() + n.key.split()})
+    """(doc_id, n_words, found, present): the notices' words in each document, with their places from 0, and each word once."""
+    vocabulary = sorted({w for n in notices for w in n.words})
     placed = F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at")))
     return (docs.select(F.col("doc_id"), words_and_end(F.col("text")).alias("words"))
             .select("doc_id", (F.size("words") - 1).cast("long").alias("n_words"),
-                    F.filter(placed, lambda p: p["word"].isin(vocabulary)).alias("found")))
+                    F.filter(placed, lambda p: p["word"].isin(vocabulary)).alias("found"))
+            .withColumn("present", F.array_distinct("found.word")))
 
 
 def _places(word: str, shift: int = 0) -> Column:
@@ -61,21 +97,23 @@ def _phrase_places(phrase: str, idf: dict[str, float]) -> Column:
     words = phrase.split()
     order = sorted(range(len(words)), key=lambda i: (-idf[words[i]], i))
     starts = [_places(words[i], i) for i in order]
-    rarest = words[order[0]]
-    return F.when(F.exists("found", lambda p: p["word"] == rarest), reduce(F.array_intersect, starts)).otherwise(F.array().cast("array<int>"))
+    whole = reduce(Column.__and__, [F.array_contains("present", w) for w in dict.fromkeys(words[i] for i in order)])
+    return F.when(whole, reduce(F.array_intersect, starts)).otherwise(F.array().cast("array<int>"))
 
 
-def _likeness(notice: Notice, idf: dict[str, float]) -> Column:
+def _likeness(notice: Notice, found_at: str, idf: dict[str, float]) -> Column:
     """The highest share of a notice's wording, weighted by rarity, that surrounds a place of its key phrase."""
-    words = notice.wording.split()
-    before = notice.wording[:notice.wording.index(notice.key)].split()
+    if not notice.wording:
+        return F.when(F.size(found_at) > 0, 1.0).otherwise(0.0)
+    words = notice.words
+    before = " ".join(words).partition(notice.key)[0].split()
     total = sum(idf[w] for w in words)
 
     def share(start: Column) -> Column:
         there = [F.when(F.array_contains(_places(w), (start + (i - len(before))).cast("int")), idf[w] / total).otherwise(0.0) for i, w in enumerate(words)]
         return F.least(reduce(Column.__add__, there), F.lit(1.0))
 
-    return F.when(F.size(F.col(f"`{notice.label}`")) > 0, F.array_max(F.transform(F.col(f"`{notice.label}`"), share))).otherwise(0.0)
+    return F.when(F.size(found_at) > 0, F.array_max(F.transform(found_at, share))).otherwise(0.0)
 
 
 def scan_licences(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
@@ -89,19 +127,20 @@ def scan_licences(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> Dat
     path = new_work_dir(docs.sparkSession, "licence-words")
     licence_word_index(docs, notices).write.parquet(path)
     index = docs.sparkSession.read.parquet(path)
-    having = index.select(F.explode(F.array_distinct("found.word")).alias("word")).groupBy("word").count().collect()
+    having = index.select(F.explode("present").alias("word")).groupBy("word").count().collect()
     n, known = index.count(), {r["word"]: r["count"] for r in having}
-    idf = {w: log((n + 2) / (known.get(w, 0) + 1)) for x in notices for w in x.wording.split() + x.key.split()}
+    idf = {w: log((n + 2) / (known.get(w, 0) + 1)) for x in notices for w in x.words}
 
-    placed = index.select("*", *[_phrase_places(x.key, idf).alias(x.label) for x in notices])
-    base = F.flatten(F.array(*[F.col(f"`{x.label}`") for x in notices if x.base]))
-    named = {kind: F.array_join(F.array_sort(F.array_compact(F.array(*[F.when(F.size(F.col(f"`{x.label}`")) > 0, F.lit(x.label))
-                                                                       for x in notices if x.base or kind == "labels"]))), ",")
+    at = {f"places_{i}": x for i, x in enumerate(notices)}
+    placed = index.select("*", *[_phrase_places(x.key, idf).alias(c) for c, x in at.items()])
+    base = F.flatten(F.array(*[F.col(c) for c, x in at.items() if x.base]))
+    named = {kind: F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.when(F.size(c) > 0, F.lit(x.label))
+                                                                                        for c, x in at.items() if x.base or kind == "labels"])))), ",")
              for kind in ("base_labels", "labels")}
     return placed.select(
         "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(base).cast("long").alias("first_word"),
         F.array_max(base).cast("long").alias("last_word"), named["base_labels"].alias("base_labels"), named["labels"].alias("labels"),
-        F.greatest(*[_likeness(x, idf) for x in notices]).alias("score"),
+        F.greatest(*[_likeness(x, c, idf) for c, x in at.items()]).alias("score"),
     )
 
 
