@@ -1,10 +1,10 @@
 """Similarity join of documents on five-word shingles.
 
 Texts are joined where the Jaccard likeness of their shingle sets is ``SIMILARITY``
-or more.  Candidates come from a MinHash forest: each tree sorts texts by a signature
-of min-hashes, and texts with a common prefix meet.  Prefixes are shortened from
-``DEPTH`` until the trees together find the target share of pairs at the threshold.
-Texts that meet are then compared exactly.
+or more.  Candidates come from MinHash banding: texts meet that agree in all min-hashes
+of one of ``TREES`` bands.  The length of the bands follows from the threshold and the
+target share of pairs to find there, not from the data.  Texts that meet are then
+compared exactly.
 
 Copies with equal words are one text throughout.  Texts that meet are gathered under
 the lowest text of their meeting place, so that a family found by many trees is
