@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: The trie is sent to every executor; longer lists are refused.
 MOST_RULES = 2_000_000
+#: Where a node of the trie keeps the lengths of the segments' parts at which rules end.
+_SIZES = ("sizes", "")
 #: Verdict of addresses that no rule fits, also null and malformed ones.
 OTHERWISE = "allow"
 
@@ -50,6 +52,7 @@ class RuleTrie:
             for segment in whole:
                 node = node.setdefault(("path", segment), {})
             node[("end", last)] = (rule, verdict)
+            node[_SIZES] = sorted({*node.get(_SIZES, ()), len(last)})
 
     def match(self, host: str, path: str) -> tuple[str, str] | None:
         """The longest rule that fits and its verdict; of equally long ones that of the longer host."""
@@ -60,8 +63,8 @@ class RuleTrie:
                 break
             below = node
             for segment in segments:
-                # A rule may end within a segment.
-                for size in range(len(segment) + 1):
+                # A rule may end within a segment; only the lengths at which some rule does are tried.
+                for size in below.get(_SIZES, ()):
                     found = below.get(("end", segment[:size]))
                     if found and (best is None or len(found[0]) >= len(best[0])):
                         best = found
