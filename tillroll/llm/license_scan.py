@@ -10,8 +10,8 @@ licence has several notices, since its header, title and body are worded differe
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
-from functools import reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,42 +78,67 @@ NOTICES = (
 
 
 def licence_word_index(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
-    """(doc_id, n_words, found, present): the notices' words in each document, with their places from 0, and each word once."""
+    """(row, doc_id, n_words, found, present): the notices' words in each document, with their places from 0, and each word once."""
     vocabulary = sorted({w for n in notices for w in n.words})
     placed = F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at")))
-    return (docs.select(F.col("doc_id"), words_and_end(F.col("text")).alias("words"))
-            .select("doc_id", (F.size("words") - 1).cast("long").alias("n_words"),
+    return (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id"), words_and_end(F.col("text")).alias("words"))
+            .select("row", "doc_id", (F.size("words") - 1).cast("long").alias("n_words"),
                     F.filter(placed, lambda p: p["word"].isin(vocabulary)).alias("found"))
             .withColumn("present", F.array_distinct("found.word")))
 
 
-def _places(word: str, shift: int = 0) -> Column:
-    """The places of a word, less its position in a phrase."""
-    return F.transform(F.filter("found", lambda p: p["word"] == word), lambda p: p["at"] - shift)
+_WORDS = "array<struct<word:string,shift:int,weight:double>>"
+_TEMPLATES = f"array<struct<label:string,base:boolean,needed:array<string>,key:{_WORDS},wording:{_WORDS}>>"
 
 
-def _phrase_places(phrase: str, idf: dict[str, float]) -> Column:
-    """Where the words of a phrase stand in a row: the place of the first."""
-    words = phrase.split()
-    order = sorted(range(len(words)), key=lambda i: (-idf[words[i]], i))
-    starts = [_places(words[i], i) for i in order]
-    whole = reduce(Column.__and__, [F.array_contains("present", w) for w in dict.fromkeys(words[i] for i in order)])
-    return F.when(whole, reduce(F.array_intersect, starts)).otherwise(F.array().cast("array<int>"))
+def _templates(notices: tuple[Notice, ...], idf: dict[str, float]) -> Column:
+    """The notices as one array: the words of each key phrase from the rarest to the commonest, and
+    those of the usual wording, with their places from the start of the phrase and their share of the weight."""
+    def template(notice: Notice) -> dict:
+        key, words = notice.key.split(), notice.words if notice.wording else []
+        before, total = len(notice.wording.partition(notice.key)[0].split()), sum(idf[w] for w in words)
+        return {"label": notice.label, "base": notice.base, "needed": sorted(set(key)),
+                "key": [{"word": key[i], "shift": i, "weight": 0.0} for i in sorted(range(len(key)), key=lambda i: (-idf[key[i]], i))],
+                "wording": [{"word": w, "shift": i - before, "weight": idf[w] / total} for i, w in enumerate(words)]}
 
+    return F.from_json(F.lit(json.dumps([template(n) for n in notices])), _TEMPLATES)
 
-def _likeness(notice: Notice, found_at: str, idf: dict[str, float]) -> Column:
-    """The highest share of a notice's wording, weighted by rarity, that surrounds a place of its key phrase."""
-    if not notice.wording:
-        return F.when(F.size(found_at) > 0, 1.0).otherwise(0.0)
-    words = notice.words
-    before = " ".join(words).partition(notice.key)[0].split()
-    total = sum(idf[w] for w in words)
 
-    def share(start: Column) -> Column:
-        there = [F.when(F.array_contains(_places(w), (start + (i - len(before))).cast("int")), idf[w] / total).otherwise(0.0) for i, w in enumerate(words)]
-        return F.least(reduce(Column.__add__, there), F.lit(1.0))
+def _starts(word: Column) -> Column:
+    """The places of a template's word, less its place in the phrase."""
+    return F.transform(F.filter("found", lambda p: p["word"] == word["word"]), lambda p: p["at"] - word["shift"])
 
-    return F.when(F.size(found_at) > 0, F.array_max(F.transform(found_at, share))).otherwise(0.0)
+
+def _likeness() -> Column:
+    """The highest share of a notice's wording, weighted by rarity, that surrounds a place of its key phrase.
+
+    The shares that each word adds are sorted by place and summed in one walk, so that
+    texts with very many notices take no longer per notice than others.
+    """
+    there = F.flatten(F.transform("notice.wording", lambda w: F.transform(
+        F.array_intersect("places", _starts(w)), lambda s: F.struct(s.alias("at"), w["weight"].alias("weight")))))
+    none = F.struct(F.lit(None).cast("int").alias("at"), F.lit(0.0).alias("share"), F.lit(0.0).alias("best"))
+
+    def add(so_far: Column, word: Column) -> Column:
+        share = F.when(so_far["at"] == word["at"], so_far["share"]).otherwise(0.0) + word["weight"]
+        return F.struct(word["at"].alias("at"), share.alias("share"), F.greatest(so_far["best"], share).alias("best"))
+
+    best = F.least(F.aggregate(F.array_sort(there), none, add)["best"], F.lit(1.0))
+    return F.when(F.size("notice.wording") == 0, 1.0).otherwise(best)
+
+
+def notice_places(index: DataFrame, notices: tuple[Notice, ...], idf: dict[str, float]) -> DataFrame:
+    """(row, label, base, places, score) of every notice whose key phrase stands in a document.
+
+    Only documents with all words of a phrase are looked at more closely.
+    """
+    whole = F.filter(_templates(notices, idf), lambda n: F.size(F.array_except(n["needed"], F.col("present"))) == 0)
+    rarest = F.element_at("notice.key", 1)
+    others = F.slice("notice.key", 2, F.greatest(F.size("notice.key") - 1, F.lit(0)))
+    return (index.select("row", "found", F.explode(whole).alias("notice"))
+            .withColumn("places", F.aggregate(others, _starts(rarest), lambda at, w: F.array_intersect(at, _starts(w))))
+            .where(F.size("places") > 0)
+            .select("row", "notice.label", "notice.base", "places", _likeness().alias("score")))
 
 
 def scan_licences(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
@@ -131,17 +156,14 @@ def scan_licences(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> Dat
     n, known = index.count(), {r["word"]: r["count"] for r in having}
     idf = {w: log((n + 2) / (known.get(w, 0) + 1)) for x in notices for w in x.words}
 
-    at = {f"places_{i}": x for i, x in enumerate(notices)}
-    placed = index.select("*", *[_phrase_places(x.key, idf).alias(c) for c, x in at.items()])
-    base = F.flatten(F.array(*[F.col(c) for c, x in at.items() if x.base]))
-    named = {kind: F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.when(F.size(c) > 0, F.lit(x.label))
-                                                                                        for c, x in at.items() if x.base or kind == "labels"])))), ",")
-             for kind in ("base_labels", "labels")}
-    return placed.select(
-        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(base).cast("long").alias("first_word"),
-        F.array_max(base).cast("long").alias("last_word"), named["base_labels"].alias("base_labels"), named["labels"].alias("labels"),
-        F.greatest(*[_likeness(x, c, idf) for c, x in at.items()]).alias("score"),
-    )
+    base = F.when(F.col("base"), F.col("places"))
+    found = notice_places(index, notices, idf).groupBy("row").agg(
+        F.sum(F.size(base)).alias("n_base"), F.min(F.array_min(base)).alias("first_word"), F.max(F.array_max(base)).alias("last_word"),
+        F.collect_set(F.when(F.col("base"), F.col("label"))).alias("base_labels"), F.collect_set("label").alias("labels"), F.max("score").alias("score"))
+    named = [F.coalesce(F.array_join(F.array_sort(c), ","), F.lit("")).alias(c) for c in ("base_labels", "labels")]
+    return index.select("row", "doc_id", "n_words").join(found, "row", "left").select(
+        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), F.col("first_word").cast("long"),
+        F.col("last_word").cast("long"), *named, F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
