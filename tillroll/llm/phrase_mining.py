@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ LONGEST = 5
 FIRST_ROUND = 8
 NO_LANGUAGE = "und"
 
-#: Size of a bitmap: 16 MB.  Spark builds it in buckets of 2**15 bits.
-BITMAP_BITS, BUCKET_BITS = 27, 15
+#: Size of a bitmap: 8 MB.  Spark builds it in buckets of 2**15 bits.
+BITMAP_BITS, BUCKET_BITS = 26, 15
 #: Words hashed at once, phrases looked at at once, and phrases counted before they are passed on.
 BLOCK_WORDS, SLICE_WORDS, HELD = 1 << 18, 1 << 20, 1 << 20
 
@@ -72,7 +73,7 @@ class Words:
         self.last = np.flatnonzero((kinds == _WORD) & cut[1:]) + 1
         n = len(self.first)
         self.text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(self.first, bounds)))
-        stops = np.cumsum(kinds == _STOP, dtype=np.int64)[self.first] + self.text  # grows from piece to piece
+        stops = np.cumsum(kinds == _STOP, dtype=np.int32)[self.first] + self.text  # grows from piece to piece
         ends = np.append(np.flatnonzero(np.diff(stops)) + 1, n)
         self.left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)
         self.hashes = np.concatenate([np.zeros(0, np.uint64), *(self._hash(i, i + BLOCK_WORDS) for i in range(0, len(self.first), BLOCK_WORDS))])
@@ -121,18 +122,15 @@ def bitmap_of(keys: DataFrame) -> np.ndarray:
     return found
 
 
-#: Finds phrases in a slice: the places, and the columns to count by.
+#: Finds phrases in a slice: one or two columns of keys to count by.
 Finder = Callable[[list[np.ndarray], np.ndarray], Iterator[list[np.ndarray]]]
 
 
 def _counted(docs: DataFrame, longest: int, columns: list[str], find: Finder) -> DataFrame:
-    """How often ``find`` finds each phrase in all documents; its first column tells phrases apart, with the second if that is ``of``."""
-    by = columns[:2] if columns[1:2] == ["of"] else columns[:1]
-
+    """How often ``find`` finds each combination of keys in all documents."""
     def count(found: list[list[np.ndarray]]) -> pa.RecordBatch:
         together = [np.concatenate(c) for c in zip(*found, strict=True)]
-        same = together[0] if len(by) == 1 else mix(together[0]) + together[1]
-        _, at, n = np.unique(same, return_index=True, return_counts=True)
+        _, at, n = np.unique(together[0] if len(columns) == 1 else mix(together[0]) + together[1], return_index=True, return_counts=True)
         return pa.record_batch([*(pa.array(c[at].view(np.int64)) for c in together), pa.array(n)], [*columns, "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,24 +138,22 @@ def _counted(docs: DataFrame, longest: int, columns: list[str], find: Finder) ->
         for batch in by_size(batches):
             langs = batch.column("lang_id").to_numpy().view(np.uint64)
             for _, keys, left in _prefix_keys(Words(batch.column("text")), langs, longest):
-                for columns_found in find(keys, left):
-                    found.append(columns_found)
-                    held += len(columns_found[0])
+                for keys_found in find(keys, left):
+                    found.append(keys_found)
+                    held += len(keys_found[0])
                 if held > HELD:
                     yield count(found)
                     found, held = [], 0
         if found:
             yield count(found)
 
-    rows = docs.mapInArrow(run, ", ".join(f"{c} long" for c in [*columns, "n"]))
-    others = [F.first(c).alias(c) for c in columns if c not in by]
-    return rows.groupBy(*by).agg(F.sum("n").alias("n"), *others)
+    return docs.mapInArrow(run, ", ".join(f"{c} long" for c in [*columns, "n"])).groupBy(*columns).agg(F.sum("n").alias("n"))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(key, lang_id, n) of every word of every language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, most=1 << 24):
+        for batch in by_size(batches, most=1 << 23):
             langs = batch.column("lang_id").to_numpy()
             words = Words(batch.column("text"))
             keys = mix(words.hashes + langs.view(np.uint64)[words.text])
@@ -167,43 +163,82 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "key long, lang_id long, n long").groupBy("key", "lang_id").agg(F.sum("n").alias("n"))
 
 
-def _suffixes(size: int) -> list[str]:
-    return [f"end_{i}" for i in range(1, size)]
+def count_longer(docs: DataFrame, size: int, growing: Broadcast, frequent: Broadcast) -> DataFrame:
+    """(key, n) of phrases of ``size`` words: those whose words but the last are in ``growing``
+    and whose last word is in ``frequent``.  Most are rare, so nothing but their key is shuffled."""
+    def find(keys: list[np.ndarray], left: np.ndarray) -> Iterator[list[np.ndarray]]:
+        at = np.flatnonzero(left[:SLICE_WORDS] >= size)
+        at = at[_in_bitmap(frequent.value, keys[0][at + size - 1])]
+        yield [keys[size - 1][at[_in_bitmap(growing.value, keys[size - 2][at])]]]
 
+    return _counted(docs, size, ["key"], find)
 
-def count_longer(docs: DataFrame, size: int, growing: np.ndarray, frequent: np.ndarray) -> DataFrame:
-    """(key, parent, end_1, ..., n) of phrases of ``size`` words: those whose words but the last are in
-    ``growing`` and whose last word is in ``frequent``.  end_i is the key of the last i words."""
-    grows, common = docs.sparkSession.sparkContext.broadcast(growing), docs.sparkSession.sparkContext.broadcast(frequent)
 
+def find_parts(docs: DataFrame, longest: int, wanted: Broadcast) -> DataFrame:
+    """(key, lang_id, starts, ends) of the phrases in ``wanted``: the keys of their first and of their
+    last 1, 2, ... words, the whole phrase left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)
+        for batch in by_size(batches):
+            words, langs = Words(batch.column("text")), batch.column("lang_id").to_numpy()
+            for start, keys, left in _prefix_keys(words, langs.view(np.uint64), longest):
+                for size in range(2, longest + 1):
+                    at = np.flatnonzero(left[:SLICE_WORDS] >= size)
+                    found, first = np.unique(keys[size - 1][at := at[_in_bitmap(wanted.value, keys[size - 1][at])]], return_index=True)
+                    fresh = ~np.isin(found, seen)
+                    seen, at = np.union1d(seen, found[fresh]), at[first[fresh]]
+                    parts = [np.stack(p, axis=1).view(np.int64).ravel() for p in (
+                        [keys[i][at] for i in range(size - 1)], [keys[i][at + size - 1 - i] for i in range(size - 1)])]
+                    lists = [pa.FixedSizeListArray.from_arrays(pa.array(p), size - 1).cast(pa.list_(pa.int64())) for p in parts]
+                    yield pa.record_batch([pa.array(found[fresh].view(np.int64)), pa.array(langs[words.text[start + at]]), *lists],
+                                          ["key", "lang_id", "starts", "ends"])
+
+    return docs.mapInArrow(run, "key long, lang_id long, starts array<long>, ends array<long>").dropDuplicates(["key"])
+
+
+def count_ends(docs: DataFrame, longest: int, wanted: Broadcast) -> DataFrame:
+    """(key, n) of the phrases in ``wanted``, which are shorter than ``longest``."""
     def find(keys: list[np.ndarray], left: np.ndarray) -> Iterator[list[np.ndarray]]:
-        at = np.flatnonzero(left[:SLICE_WORDS] >= size)
-        at = at[_in_bitmap(common.value, keys[0][at + size - 1])]
-        at = at[_in_bitmap(grows.value, keys[size - 2][at])]
-        yield [keys[size - 1][at], keys[size - 2][at], *(keys[i - 1][at + size - i] for i in range(1, size))]
-
-    return _counted(docs, size, ["key", "parent", *_suffixes(size)], find)
+        for size in range(2, longest):
+            at = np.flatnonzero(left[:SLICE_WORDS] >= size)
+            yield [keys[size - 1][at[_in_bitmap(wanted.value, keys[size - 1][at])]]]
 
+    return _counted(docs, longest, ["key"], find)
 
-def count_around(docs: DataFrame, longest: int, wanted: np.ndarray) -> DataFrame:
-    """(key, of, n) of the phrases in ``wanted``, where key equals of, and of those that have one word
-    more before such a phrase."""
-    known = docs.sparkSession.sparkContext.broadcast(wanted)
 
+def count_before(docs: DataFrame, longest: int, wanted: Broadcast, frequent: Broadcast) -> DataFrame:
+    """(key, of, n) of the phrases that have one word of ``frequent`` before a phrase in ``wanted``, ``of``."""
     def find(keys: list[np.ndarray], left: np.ndarray) -> Iterator[list[np.ndarray]]:
         for size in range(2, longest):
-            # Places of the word before: a phrase at the start of a slice is also seen from the slice before it.
-            at = np.flatnonzero(left >= size)
-            at = at[_in_bitmap(known.value, keys[size - 1][at])]
-            own = at[at < SLICE_WORDS]
-            yield [keys[size - 1][own], keys[size - 1][own]]
-            before = at[(at > 0) & (at <= SLICE_WORDS)] - 1
-            before = before[left[before] > size]
+            before = np.flatnonzero(left[:SLICE_WORDS] > size)
+            before = before[_in_bitmap(frequent.value, keys[0][before])]
+            before = before[_in_bitmap(wanted.value, keys[size - 1][before + 1])]
             yield [keys[size][before], keys[size - 1][before + 1]]
 
     return _counted(docs, longest, ["key", "of"], find)
 
 
+def spell(docs: DataFrame, longest: int, wanted: Broadcast) -> DataFrame:
+    """(key, phrase) of the phrases in ``wanted``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, np.uint64)
+        for batch in by_size(batches):
+            words = Words(batch.column("text"))
+            for start, keys, left in _prefix_keys(words, batch.column("lang_id").to_numpy().view(np.uint64), longest):
+                for size in range(2, longest + 1):
+                    at = np.flatnonzero(left[:SLICE_WORDS] >= size)
+                    at = at[_in_bitmap(wanted.value, keys[size - 1][at])]
+                    new, first = np.unique(keys[size - 1][at], return_index=True)
+                    fresh = ~np.isin(new, known)
+                    if not fresh.any():
+                        continue
+                    known = np.union1d(known, new[fresh])
+                    yield pa.record_batch([pa.array(new[fresh].view(np.int64)), pa.array([words.phrase(start + i, size) for i in at[first[fresh]].tolist()], pa.string())],
+                                          ["key", "phrase"])
+
+    return docs.mapInArrow(run, "key long, phrase string").groupBy("key").agg(F.min("phrase").alias("phrase"))
+
+
 def _score(a: Column, n: Column, left: Column, right: Column) -> Column:
     """1000 a n / (l r), rounded down; products may pass 64 bits."""
     a, n, left, right = (c.cast("decimal(18,0)") for c in (a, n, left, right))
@@ -223,7 +258,7 @@ class PhraseMiner:
         words = self.keep(count_words(self.docs))
         self.totals = self.keep(words.groupBy("lang_id").agg(F.sum("n").alias("total")).join(names, "lang_id"))
         self.words = self.keep(words.where(F.col("n") >= least))
-        self.frequent = bitmap_of(self.words)
+        self.frequent = self.spark.sparkContext.broadcast(bitmap_of(self.words))
 
     def keep(self, table: DataFrame) -> DataFrame:
         """The table, written to the shared folder."""
@@ -231,58 +266,46 @@ class PhraseMiner:
         table.write.parquet(f"{self.folder}/{self.steps}")
         return self.spark.read.parquet(f"{self.folder}/{self.steps}")
 
+    def keep_among(self, keys: DataFrame, table: Callable[[Broadcast], DataFrame]) -> DataFrame:
+        """A table made with the bitmap of some keys, written to the shared folder; the bitmap is freed."""
+        bitmap = self.spark.sparkContext.broadcast(bitmap_of(keys))
+        kept = self.keep(table(bitmap))
+        bitmap.destroy()
+        return kept
+
     def grow(self, first_words: DataFrame) -> DataFrame:
-        """(key, lang_id, a, size, starts, ends) of all frequent phrases that start with some words:
-        the counts of their first 1, 2, ... words, and the keys of their last 1, 2, ... words."""
-        grown = first_words.select("key", "lang_id", F.array("n").alias("starts"))
-        levels = []
+        """(key, n) of all frequent phrases that start with some words, these words included."""
+        levels = [first_words.select("key", "n")]
         for size in range(2, self.longest + 1):
-            counted = count_longer(self.docs, size, bitmap_of(grown), self.frequent).where(F.col("n") >= self.least)
-            parents = grown.select(F.col("key").alias("parent"), "lang_id", "starts")
-            grown = self.keep(counted.join(parents, "parent").select(
-                "key", "parent", "lang_id", F.col("n").alias("a"), F.lit(size).alias("size"),
-                F.concat("starts", F.array("n")).alias("starts"), F.array(*_suffixes(size)).alias("ends")))
-            levels.append(grown)
+            levels.append(self.keep_among(levels[-1], lambda b, size=size: count_longer(self.docs, size, b, self.frequent).where(F.col("n") >= self.least)))
         return reduce(DataFrame.union, levels)
 
     def settle(self, grown: DataFrame) -> DataFrame:
-        """(key, lang_id, size, a, l, r, total, score) of grown phrases that no longer phrase stands for."""
-        ends = grown.select(F.explode(F.slice("ends", 2, self.longest)).alias("key"))
-        around = self.keep(count_around(self.docs, self.longest, bitmap_of(ends.union(grown.where(F.col("size") < self.longest).select("key")))))
-        counts = around.where("key = of").select("key", "n").union(self.words.select("key", "n"))
-        longer = grown.select(F.col("parent").alias("key"), F.col("a").alias("n")).union(around.where("key <> of").select(F.col("of").alias("key"), "n"))
-        longest = longer.groupBy("key").agg(F.max("n").alias("longer"))
-        cuts = grown.join(self.totals.select("lang_id", "total"), "lang_id").select(
-            "key", "lang_id", "size", "a", "total", "starts", F.posexplode("ends").alias("i", "end"))
-        cuts = cuts.join(counts.select(F.col("key").alias("end"), F.col("n").alias("r")), "end").withColumn("k", F.col("size") - F.col("i") - 1)
-        cuts = cuts.withColumn("l", F.element_at("starts", F.col("k")))
+        """(key, lang_id, a, l, r, total, score) of grown phrases that no longer phrase stands for."""
+        phrases = self.keep_among(grown, lambda b: find_parts(self.docs, self.longest, b).join(grown.withColumnRenamed("n", "a"), "key")
+                                  .withColumn("size", F.size("starts") + 1))
+        before = self.keep_among(phrases.where(F.col("size") < self.longest), lambda b: count_before(self.docs, self.longest, b, self.frequent)
+                                 .groupBy(F.col("of").alias("key")).agg(F.max("n").alias("n")))
+        after = phrases.select(F.element_at("starts", -1).alias("key"), F.col("a").alias("n"))
+        longer = after.union(before).groupBy("key").agg(F.max("n").alias("longer"))
+
+        # Ends that start with a word of another round are still to be counted.
+        counts = grown.union(self.words.select("key", "n")).distinct()
+        ends = self.keep(phrases.select(F.explode("ends").alias("key")).distinct().join(counts, "key", "left_anti"))
+        if not ends.isEmpty():
+            counts = counts.union(self.keep_among(ends, lambda b: count_ends(self.docs, self.longest, b).join(ends, "key")))
+        cuts = phrases.select("key", "lang_id", "a", F.posexplode(F.arrays_zip("starts", F.reverse("ends").alias("ends"))).alias("k", "cut"))
+        cuts = (cuts.select("key", "lang_id", "a", "k", F.col("cut.starts").alias("start"), F.col("cut.ends").alias("end"))
+                .join(grown.select(F.col("key").alias("start"), F.col("n").alias("l")), "start")
+                .join(counts.select(F.col("key").alias("end"), F.col("n").alias("r")), "end").join(self.totals.select("lang_id", "total"), "lang_id"))
         scored = cuts.withColumn("cut", F.struct(_score(F.col("a"), F.col("total"), F.col("l"), F.col("r")).alias("score"), "k", "l", "r"))
-        best = scored.groupBy("key", "lang_id", "size", "a", "total").agg(F.min("cut").alias("cut"))
-        return self.keep(best.join(longest, "key", "left").where("longer is null or longer < a")
-                         .select("key", "lang_id", "size", "a", "cut.l", "cut.r", "total", "cut.score"))
+        best = scored.groupBy("key", "lang_id", "a", "total").agg(F.min("cut").alias("cut"))
+        return self.keep(best.join(longer, "key", "left").where("longer is null or longer < a")
+                         .select("key", "lang_id", "a", "cut.l", "cut.r", "total", "cut.score"))
 
     def spelled(self, phrases: DataFrame) -> DataFrame:
         """Phrases with their text as ``phrase``, found in the documents."""
-        wanted = self.spark.sparkContext.broadcast(bitmap_of(phrases))
-        longest = self.longest
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = np.zeros(0, np.uint64)
-            for batch in by_size(batches):
-                words = Words(batch.column("text"))
-                for start, keys, left in _prefix_keys(words, batch.column("lang_id").to_numpy().view(np.uint64), longest):
-                    for size in range(2, longest + 1):
-                        at = np.flatnonzero(left[:SLICE_WORDS] >= size)
-                        at = at[_in_bitmap(wanted.value, keys[size - 1][at])]
-                        new, first = np.unique(keys[size - 1][at], return_index=True)
-                        fresh = ~np.isin(new, known)
-                        if not fresh.any():
-                            continue
-                        known = np.union1d(known, new[fresh])
-                        yield pa.record_batch([pa.array(new[fresh].view(np.int64)), pa.array([words.phrase(start + i, size) for i in at[first[fresh]].tolist()], pa.string())],
-                                              ["key", "phrase"])
-
-        texts = self.docs.mapInArrow(run, "key long, phrase string").groupBy("key").agg(F.min("phrase").alias("phrase"))
+        texts = self.keep_among(phrases, lambda b: spell(self.docs, self.longest, b))
         return phrases.join(texts, "key")
 
 
