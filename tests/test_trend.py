@@ -14,7 +14,7 @@ from tillroll.operators.contracts import contract_issues, load_rules
 from tillroll.plans import batch_job, jobs
 from tillroll.plans.retail import RetailData
 from tillroll.session import new_work_dir
-from tillroll.sources.csv import number_lines, scan_csv, write_csv
+from tillroll.sources.csv import write_csv
 
 START = datetime(2026, 2, 1, tzinfo=timezone.utc)
 
@@ -48,16 +48,6 @@ def test_stale_orders(spark):
         ("1", ["quantity", "status"], "Completed", "Returned", Decimal(10)), ("3", ["quantity"], "Completed", "Completed", Decimal(80))]
 
 
-def test_lines_are_numbered_as_they_stand(spark, tiny_dir):
-    raw = spark.read.parquet(f"{tiny_dir}/raw_orders.parquet")
-    path = new_work_dir(spark, "test-csv")
-    write_csv(raw.repartitionByRange(5, "line_seq").sortWithinPartitions("line_seq").withColumnRenamed("line_seq", "was"), path)
-    rows = number_lines(scan_csv(spark, path, with_position=True), new_work_dir(spark, "test-lines"))
-    first = raw.agg(F.min("line_seq")).first()[0]
-    assert rows.count() == raw.count()
-    assert rows.where(F.col("line_seq") - 1 != F.col("was").cast("bigint") - first).count() == 0
-
-
 def test_run_from_csv_equals_run_from_tables(spark, tiny_dir):
     d = RetailData.from_dir(spark, tiny_dir)
     folder = new_work_dir(spark, "test-exports")

@@ -43,7 +43,7 @@ from tillroll.operators.health import (
 from tillroll.operators.observability import RUN_SCHEMA, run_id_for, run_summary, table_counts
 from tillroll.operators.quality import highest_risk_table, issue_log, quality_diagnosis, quality_summary, remediation_backlog
 from tillroll.plans.staging import StagedCleaning
-from tillroll.sources.csv import number_lines, read_csv_export, scan_csv, write_csv
+from tillroll.sources.csv import read_csv_export, scan_csv, scan_large_csv, write_csv
 from tillroll.sources.warehouse import TABLE_SCHEMAS, Warehouse, schema_of
 
 EXPORT_NAMES = ("executive_overview", "monthly_revenue", "product_performance", "customer_analysis",
@@ -254,10 +254,9 @@ def full_run_from_csv(spark: SparkSession, exports: Mapping[str, str], rules, ro
                       raise_on_failure: bool = True) -> DataFrame:
     """``full_run`` over headered CSV exports (table name -> path); a row's position in its
     export decides which copy of a key comes first."""
-    scans = {t: scan_csv(spark, path, with_position=True) for t, path in exports.items()}
-    assert_required_columns(scans, load_rules(rules))
+    assert_required_columns({t: scan_csv(spark, path) for t, path in exports.items()}, load_rules(rules))
     folder = f"{root.rstrip('/')}/staging/{run_id_for(started_at)}-csv-{time.time_ns()}"
-    raw = {t: number_lines(scan, f"{folder}/{t}") for t, scan in scans.items()}
+    raw = {t: scan_large_csv(spark, path, f"{folder}/{t}") for t, path in exports.items()}
     return full_run(spark, raw, rules, root, started_at, finished_at, minimum, raise_on_failure)
 
 

@@ -449,14 +449,7 @@ def load_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     and return the appended rows."""
     d = _data(spark, sf_dir)
     warehouse, _ = _full_load(spark, d, "load-incremental")
-    batch = clean_feed(read_order_feed(spark, sf_dir), d.customers, d.products)
-    fresh = warehouse.new_rows("orders", batch)
-    # Materialise the new rows first: once appended their keys are no longer new.
-    staged = f"{warehouse.path}/_appended_orders"
-    fresh.write.mode("overwrite").parquet(staged)
-    appended = spark.read.parquet(staged)
-    warehouse.load_incremental({"orders": appended})
-    return appended
+    return warehouse.append_new("orders", clean_feed(read_order_feed(spark, sf_dir), d.customers, d.products))
 
 
 def refund_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -540,9 +533,11 @@ def kpi_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def full_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole batch job in full mode with the standard clock."""
+    """The whole batch job in full mode with the standard clock; a run that fails the
+    health gate is logged and returned as failed."""
     d = _data(spark, sf_dir)
-    return batch_job.full_run(spark, d.raw, d.rules, new_work_dir(spark, "full-run"), RUN_STARTED, RUN_FINISHED)
+    return batch_job.full_run(spark, d.raw, d.rules, new_work_dir(spark, "full-run"), RUN_STARTED, RUN_FINISHED,
+                              raise_on_failure=False)
 
 
 def incremental_batch(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.cleaning import Cleaned, clean_all, quarantine_rows
 from tillroll.operators.contracts import load_rules, validate_contracts
 from tillroll.operators.quality import issue_log
-from tillroll.plans.staging import StagedCleaning, input_signature
+from tillroll.plans.staging import StagedCleaning, input_signature, is_readable
 from tillroll.session import new_work_dir
 from tillroll.sources.raw import read_contract_rules, read_order_feed, read_raw_tables
 
@@ -89,7 +89,7 @@ class RetailData:
             return log
         spark = log.sparkSession
         key = (spark.sparkContext.applicationId, input_signature({**self.raw, "rules": self.rules}))
-        if key not in _STAGED_ISSUES:
+        if key not in _STAGED_ISSUES or not is_readable(spark, _STAGED_ISSUES[key]):
             path = new_work_dir(spark, "staged-issues")
             log.write.mode("overwrite").parquet(path)
             _STAGED_ISSUES[key] = path

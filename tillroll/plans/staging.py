@@ -11,9 +11,10 @@ first asked for, with its parents alone.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators.cleaning import Cleaned, clean_customers, clean_products, finish_cleaning, flag_orders, \
@@ -22,6 +23,15 @@ from tillroll.operators.cleaning import Cleaned, clean_customers, clean_products
 STAGED_TABLES = ("customers", "products", "orders", "returns")
 
 
+def is_readable(spark: SparkSession, path: str) -> bool:
+    """Whether a staged table is still there (work folders can be emptied)."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 class StagedCleaning(Mapping[str, Cleaned]):
     """The cleaned forms of the raw tables, written under ``folder`` on first use."""
 
@@ -45,13 +55,7 @@ class StagedCleaning(Mapping[str, Cleaned]):
         return self._staged[table]
 
     def _readable(self, table: str) -> bool:
-        """Whether the staged files are still there (work folders can be emptied)."""
-        try:
-            self.spark.read.parquet(f"{self.folder}/{table}/flagged")
-            self.spark.read.parquet(f"{self.folder}/{table}/clean")
-            return True
-        except AnalysisException:
-            return False
+        return all(is_readable(self.spark, f"{self.folder}/{table}/{part}") for part in ("flagged", "clean"))
 
     def _flagged(self, table: str) -> DataFrame:
         if table == "customers":
@@ -72,10 +76,12 @@ class StagedCleaning(Mapping[str, Cleaned]):
         return Cleaned(table, cleaned.key, cleaned.flagged, self.spark.read.parquet(f"{base}/clean"), cleaned.issues)
 
 
-def input_signature(frames: Mapping[str, DataFrame]) -> tuple:
+def input_signature(frames: Mapping[str, DataFrame]) -> str:
     """Identity of the files behind some scans, by path, size and modification time, so
-    that a changed input is staged again.  Spark reads these itself, on any storage, and
-    sums them up in the tasks."""
-    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    return tuple((name, *frames[name].select(file.alias("file")).agg(F.count("*"), F.min("file"), F.max("file"), F.bit_xor("file")).first())
-                 for name in sorted(frames))
+    that a changed input is staged again.  Spark lists the files; no row is read."""
+    spark = next(iter(frames.values())).sparkSession
+    files = {name: [unquote(f) for f in frames[name].inputFiles()] for name in sorted(frames)}
+    paths = sorted({f for found in files.values() for f in found})
+    listed = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime").collect() if paths else []
+    lines = [repr(files), *sorted(repr(tuple(r)) for r in listed)]
+    return sha256("\n".join(lines).encode()).hexdigest()

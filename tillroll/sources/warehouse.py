@@ -6,8 +6,8 @@
   Known keys are never updated or deleted.
 * Before rows are written they are checked against the table's key and
   not-null constraints; a violating load is refused.
-* Loaded row counts are observed during the write itself (afterwards the
-  keys are no longer new).
+* Loaded rows are written on their own before they are appended (afterwards
+  their keys are no longer new), and counted there.
 * The run log is append-only; a later record of the same run id replaces the
   earlier one when the log is read.
 """
@@ -127,12 +127,12 @@ class Warehouse:
         return self.load_full(tables) if mode == "full" else self.load_incremental(tables)
 
     def load_full(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """Replace every table with the given clean tables and erase the run log."""
-        counts = []
-        for table in TABLE_SCHEMAS:
-            df = self._conform(table, tables[table])
+        """Replace every table with the given clean tables and erase the run log.  If one
+        of them breaks a constraint, nothing is replaced."""
+        conformed = {table: self._conform(table, tables[table]) for table in TABLE_SCHEMAS}
+        for table, df in conformed.items():
             self._check(table, df)
-            counts.append((table, self._write(table, df, "overwrite")))
+        counts = [(table, self._write(table, df, "overwrite")) for table, df in conformed.items()]
         self.erase_run_log()
         return self.spark.createDataFrame(counts, "table_name string, loaded_rows bigint")
 
@@ -145,19 +145,24 @@ class Warehouse:
         known = self.read(table).select(key).join(rows.select(key), key, "left_semi")
         return rows.join(known, key, "left_anti")
 
+    def append_new(self, table: str, batch: DataFrame) -> DataFrame:
+        """Append the batch's rows with unseen keys and return them.
+
+        The batch is written before it is compared with the table, so that it is computed once,
+        and so are the new rows, which are checked, appended and returned.
+        """
+        folder = f"{self.path}/_batches/{table}-{time.time_ns()}"
+        self._conform(table, batch).write.parquet(f"{folder}/batch")
+        self.new_rows(table, self.spark.read.parquet(f"{folder}/batch")).write.parquet(f"{folder}/new")
+        fresh = self.spark.read.parquet(f"{folder}/new")
+        self._check(table, fresh)
+        fresh.write.mode("append").parquet(self.table_path(table))
+        return fresh
+
     def load_incremental(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Append only rows with unseen keys; create absent tables first."""
         self.create_missing()
-        counts = []
-        for table in TABLE_SCHEMAS:
-            if table not in tables:
-                continue
-            # Written once: the check and the load read the same rows.
-            path = f"{self.path}/_batches/{table}-{time.time_ns()}"
-            self.new_rows(table, tables[table]).write.parquet(path)
-            fresh = self.spark.read.parquet(path)
-            self._check(table, fresh)
-            counts.append((table, self._write(table, fresh, "append")))
+        counts = [(table, self.append_new(table, tables[table]).count()) for table in TABLE_SCHEMAS if table in tables]
         return self.spark.createDataFrame(counts, "table_name string, loaded_rows bigint")
 
     # -- run log --------------------------------------------------------------------------------------------------
