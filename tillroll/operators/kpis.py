@@ -30,8 +30,13 @@ def executive_overview(orders: DataFrame, returns: DataFrame) -> DataFrame:
         F.sum("gross_profit").alias("gp"),
     )
     r = returns.agg(F.sum("refunded_amount").alias("refund"), F.count(F.lit(1)).alias("return_rows"))
-    # Both sides are single global aggregates: join their one row each.
-    return o.withColumn("_one", F.lit(1)).join(r.withColumn("_one", F.lit(1)), "_one").select(
+    return overview_of(o, r)
+
+
+def overview_of(o: DataFrame, r: DataFrame) -> DataFrame:
+    """The overview from one row of order totals (rev, total_orders, total_customers, gp) and one of
+    returns (refund, return_rows)."""
+    return o.crossJoin(r).select(
         money(F.coalesce(F.col("rev"), F.lit(0))).alias("total_revenue"),
         F.col("total_orders"),
         F.col("total_customers"),
@@ -47,7 +52,11 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
     """Per order_month: revenue, orders, AOV and growth against the previous
     month present.  The growth window runs after aggregation, over one row
     per month, so its single partition stays tiny."""
-    by_month = orders.groupBy("order_month").agg(F.sum("revenue").alias("rev"), F.count("order_id").alias("orders"))
+    return monthly_revenue_of(orders.groupBy("order_month").agg(F.sum("revenue").alias("rev"), F.count("order_id").alias("orders")))
+
+
+def monthly_revenue_of(by_month: DataFrame) -> DataFrame:
+    """Monthly revenue from sums per month (rev, orders)."""
     prev = F.lag("rev").over(Window.orderBy("order_month"))
     return by_month.select(
         "order_month",
@@ -70,7 +79,11 @@ def product_performance(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_figures(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per sold product: units, revenue, profit and margin, in no order."""
-    measures = _product_measures(orders)
+    return product_figures_of(_product_measures(orders), products)
+
+
+def product_figures_of(measures: DataFrame, products: DataFrame) -> DataFrame:
+    """Product figures from sums per product (units, rev, gp)."""
     return (measures.join(products.select("product_id", "product_name", "category"), "product_id", "inner")
             .select(
                 "product_id", "product_name", "category",
@@ -88,7 +101,11 @@ def customer_analysis(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customer_figures(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per buying customer: orders, revenue, AOV and a repeat flag, in no order."""
-    measures = orders.groupBy("customer_id").agg(F.count("order_id").alias("orders"), F.sum("revenue").alias("rev"))
+    return customer_figures_of(orders.groupBy("customer_id").agg(F.count("order_id").alias("orders"), F.sum("revenue").alias("rev")), customers)
+
+
+def customer_figures_of(measures: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer figures from sums per customer (orders, rev)."""
     attrs = customers.select("customer_id", "customer_name", "segment", "country", "city")
     return (measures.join(attrs, "customer_id", "inner")
             .select(

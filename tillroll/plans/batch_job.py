@@ -8,6 +8,7 @@ Layout of a job folder (``root``, on shared storage)::
     root/reports/{quality_diagnosis,remediation_backlog}                CSV
     root/staging/<run id>/{customers,...}                               flagged rows, Parquet
     root/issue_history                                                  issue counts of every run, Parquet
+    root/kpi_sums/{months,products,customers}                           sums that new orders are added to, Parquet
 
 Each cleaner's flagged rows are written once to staging; the clean tables and
 the quarantine are both read from there, and children are cleaned against the
@@ -86,6 +87,9 @@ class JobLayout:
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
+    def kpi_sums(self, name: str) -> str:
+        return f"{self.root}/kpi_sums/{name}"
+
     @property
     def issue_history(self) -> str:
         return f"{self.root}/issue_history"

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import normalize_id
 from tillroll.operators import contracts as ct
+from tillroll.operators import customers, deliveries, kpis, proposals, sketches
 from tillroll.operators import dashboard as db
-from tillroll.operators import kpis
 from tillroll.operators import models as md
 from tillroll.operators import quality as ql
 from tillroll.operators import trend
@@ -42,7 +42,7 @@ from tillroll.operators.standardize import coerce_numerics as coerce
 from tillroll.operators.standardize import normalize_ids as normalize
 from tillroll.operators.standardize import standardize_dates as parse_dates
 from tillroll.operators.standardize import standardize_text as tidy_text
-from tillroll.plans import batch_job
+from tillroll.plans import batch_job, daily
 from tillroll.plans.retail import RetailData
 from tillroll.session import new_work_dir
 from tillroll.sources.csv import read_csv_export, write_csv
@@ -504,6 +504,67 @@ def issue_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trend.issue_trend(batch_job.issue_history(spark, batch_job.JobLayout(root)))
 
 
+def _deliveries(spark: SparkSession, sf_dir: str, d: RetailData) -> DataFrame:
+    return deliveries.valid_deliveries(read_order_feed(spark, sf_dir), d.customers, d.products)
+
+
+def order_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each order, from the full load and all landed files."""
+    d = _data(spark, sf_dir)
+    return deliveries.order_history(d.orders, _deliveries(spark, sf_dir, d))
+
+
+def quarantine_followup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is wrong with quarantined orders, and which of them a landed file has put right."""
+    d = _data(spark, sf_dir)
+    return deliveries.quarantine_followup(d.cleaned["orders"].flagged, d.orders, d.customers, _deliveries(spark, sf_dir, d))
+
+
+def repurchase_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long customers of each segment wait until they buy again."""
+    d = _data(spark, sf_dir)
+    return customers.repurchase_curve(d.orders, d.customers)
+
+
+def active_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Different buyers in any span of months, from one stored summary a month."""
+    folder = new_work_dir(spark, "monthly-buyers")
+    sketches.monthly_buyers(_data(spark, sf_dir).orders).write.parquet(folder)
+    return sketches.active_customers(spark.read.parquet(folder))
+
+
+def order_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typical and exceptional order values per category and country, from stored summaries."""
+    folder = new_work_dir(spark, "order-values")
+    sketches.order_value_summaries(int_order_lines(spark, sf_dir)).write.parquet(folder)
+    return sketches.order_value_quantiles(spark.read.parquet(folder))
+
+
+def propose_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Key and reference rules that the raw exports suggest."""
+    d, folder = _data(spark, sf_dir), new_work_dir(spark, "column-values")
+    proposals.column_values(d.raw).write.parquet(folder)
+    return proposals.propose_rules(spark.read.parquet(folder), d.rules)
+
+
+def daily_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A full run, then one load for each day on which order files landed; the figures after every load."""
+    d = _data(spark, sf_dir)
+    root = new_work_dir(spark, "daily-loads")
+    batch_job.full_run(spark, d.raw, d.rules, root, RUN_STARTED, RUN_FINISHED, raise_on_failure=False)
+    daily.start_sums(spark, root)
+    landed = f"{root}/landed"
+    number_by_day(read_order_feed(spark, sf_dir)).write.partitionBy("landed_on").parquet(landed)
+    files = spark.read.parquet(landed)
+    days = [r.landed_on for r in files.select("landed_on").distinct().orderBy("landed_on").collect()]
+    rows = [daily.load_day(spark, files.where(F.col("landed_on") == F.lit(day)).drop("landed_on"), d.raw, d.rules, root, day,
+                           RUN_STARTED + timedelta(days=i), RUN_FINISHED + timedelta(days=i)) for i, day in enumerate(days, 1)]
+    daily.report_models(spark, root)
+    daily.diagnose_exports(spark, root)
+    return spark.createDataFrame(rows, "landed_on date, rows_read bigint, validation_issues bigint, loaded_orders bigint, "
+                                 + batch_job.EXPORT_SCHEMAS["executive_overview"]).orderBy("landed_on")
+
+
 def load_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Key and not-null violations of raw orders standardised only."""
     candidate = standardized_orders(_raw(spark, sf_dir, "raw_orders"), [])
