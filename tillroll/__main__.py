@@ -4,6 +4,8 @@
     python -m tillroll incremental --raw /data/retail-next --out /shared/retail-job
     python -m tillroll validate --raw /data/retail
     python -m tillroll refresh-kpis --out /shared/retail-job
+    python -m tillroll models --out /shared/retail-job
+    python -m tillroll diagnose --out /shared/retail-job
 """
 
 from __future__ import annotations
@@ -11,14 +13,17 @@ from __future__ import annotations
 import argparse
 from datetime import datetime, timezone
 
-from tillroll.plans import batch_job
+from tillroll.plans import batch_job, daily
 from tillroll.plans.retail import RetailData
 from tillroll.session import build_session
 
+# Commands that work on an existing job folder alone.
+ON_JOB_FOLDER = {"refresh-kpis": batch_job.refresh_kpis, "models": daily.report_models, "diagnose": daily.diagnose_exports}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll")
-    parser.add_argument("command", choices=["full", "incremental", "validate", "refresh-kpis"])
+    parser.add_argument("command", choices=["full", "incremental", "validate", *ON_JOB_FOLDER])
     parser.add_argument("--raw", help="folder holding the raw Parquet tables")
     parser.add_argument("--out", help="job folder on shared storage (warehouse, exports, reports)")
     parser.add_argument("--master", default=None, help="Spark master; default: the one spark-submit sets")
@@ -27,11 +32,11 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command != "validate" and not args.out:
         parser.error("--out is required for a run")
-    if args.command != "refresh-kpis" and not args.raw:
+    if args.command not in ON_JOB_FOLDER and not args.raw:
         parser.error("--raw is required")
     spark = build_session(args.master)
-    if args.command == "refresh-kpis":
-        batch_job.refresh_kpis(spark, args.out).show(truncate=False)
+    if args.command in ON_JOB_FOLDER:
+        ON_JOB_FOLDER[args.command](spark, args.out).show(100, truncate=False)
         return
     data = RetailData.from_dir(spark, args.raw, staged=False)
     if args.command == "validate":

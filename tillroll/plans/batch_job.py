@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators import kpis
-from tillroll.operators.cleaning import Cleaned, clean_orders, quarantine_rows
+from tillroll.operators.cleaning import Cleaned, finish_cleaning, flag_orders, quarantine_rows
 from tillroll.operators.contracts import assert_required_columns, contract_issues, load_rules
 from tillroll.operators.health import (
     DEFAULT_MINIMUM_SCORE,
@@ -90,6 +90,9 @@ class JobLayout:
     def kpi_sums(self, name: str) -> str:
         return f"{self.root}/kpi_sums/{name}"
 
+    def delivery(self, run_id: str) -> str:
+        return f"{self.root}/staging/{run_id}/delivered_orders"
+
     @property
     def issue_history(self) -> str:
         return f"{self.root}/issue_history"
@@ -154,6 +157,11 @@ def issue_history(spark: SparkSession, layout: JobLayout) -> DataFrame:
             .where("recorded_at_ns = last").drop("recorded_at_ns", "last"))
 
 
+def staged_delivery(spark: SparkSession, layout: JobLayout, run_id: str) -> Cleaned:
+    """The cleaned forms of a delivery that was checked."""
+    return finish_cleaning("orders", spark.read.parquet(layout.delivery(run_id)))
+
+
 def check_delivery(spark: SparkSession, orders: DataFrame, raw: Mapping[str, DataFrame], rules, root: str,
                    started_at: datetime, finished_at: datetime | None = None, landed_on: date | None = None) -> DataFrame:
     """Validate and clean one delivery of orders without loading it: log the run and keep its
@@ -162,7 +170,8 @@ def check_delivery(spark: SparkSession, orders: DataFrame, raw: Mapping[str, Dat
     layout, run_id = JobLayout(root.rstrip("/")), run_id_for(started_at)
     warehouse = Warehouse(spark, layout.warehouse)
     contract = contract_issues({**raw, "orders": orders}, rule_list)
-    cleaned = clean_orders(orders, warehouse.read("customers"), warehouse.read("products"))
+    flag_orders(orders, warehouse.read("customers"), warehouse.read("products")).write.mode("overwrite").parquet(layout.delivery(run_id))
+    cleaned = staged_delivery(spark, layout, run_id)
     counts = table_counts({"orders": orders}, {"orders": cleaned.clean})
     counts = spark.createDataFrame(counts.collect(), counts.schema)  # one row, used twice
     keep_issue_counts(layout, run_id, counts.select("table_name", F.col("raw_rows").alias("rows_read")),

@@ -562,7 +562,7 @@ def daily_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     daily.report_models(spark, root)
     daily.diagnose_exports(spark, root)
     return spark.createDataFrame(rows, "landed_on date, rows_read bigint, validation_issues bigint, loaded_orders bigint, "
-                                 + batch_job.EXPORT_SCHEMAS["executive_overview"]).orderBy("landed_on")
+                                 + batch_job.EXPORT_SCHEMAS["executive_overview"])
 
 
 def load_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
