@@ -3,8 +3,8 @@
 Phrases grow from their first word, one word at a time.  A phrase that starts with a word
 seen f times can't score more than 1000 n / f, whatever follows, so first words are
 taken by this bound: the most promising ones first, and others only if their bound reaches
-the score that the language's last place needs by then.  Two rounds are enough, since the first one's
-scores say how far the second must go.
+the score that the language's last place needs by then.  The scores of phrases of two words tell how far the
+first round should go, so that a second one is rarely needed.
 
 Every count is exact and covers all documents.  Tasks count phrases under 64-bit hashes;
 Spark adds the counts up and keeps the frequent ones.  What a task must know of
@@ -29,8 +29,8 @@ from tillroll.session import new_work_dir
 LEAST_COUNT = 100
 TOP = 2000
 LONGEST = 5
-#: First words of each language that the first round takes, as a multiple of the wanted phrases.
-FIRST_ROUND = 8
+#: The first round goes as far as the pair of words at this place needs, as a multiple of the wanted phrases.
+FIRST_ROUND = 2
 NO_LANGUAGE = "und"
 
 #: Size of a bitmap: 8 MB.  Spark builds it in buckets of 2**15 bits.
@@ -94,16 +94,22 @@ class Words:
         return b" ".join(words).decode()
 
 
-def _prefix_keys(words: Words, langs: np.ndarray, longest: int) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
+def _longer_key(key: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The key of a phrase that goes on with another word, from both keys."""
+    return mix(key * _STEP + last)
+
+
+def _phrase_keys(words: Words, langs: np.ndarray, longest: int) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
     """Slices of the words: their start, for each size the keys of the phrases that start at each word,
     and how many words each piece has left.  Keys depend on the language."""
     for start in range(0, len(words.hashes), SLICE_WORDS):
         n = min(SLICE_WORDS + longest, len(words.hashes) - start)
-        hashes = np.append(words.hashes[start:start + n], np.zeros(longest, np.uint64))
-        keys = [mix(hashes[:n] + langs[words.text[start:start + n]])]
+        own = slice(start, start + n)
+        keys = [mix(words.hashes[own] + langs[words.text[own]])]
+        following = np.append(keys[0], np.zeros(longest, np.uint64))
         for size in range(1, longest):
-            keys.append(mix(keys[-1] * _STEP + hashes[size:size + n]))
-        yield start, keys, words.left[start:start + n]
+            keys.append(_longer_key(keys[-1], following[size:size + n]))
+        yield start, keys, words.left[own]
 
 
 def _in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -137,7 +143,7 @@ def _counted(docs: DataFrame, longest: int, columns: list[str], find: Finder) ->
         found, held = [], 0
         for batch in by_size(batches):
             langs = batch.column("lang_id").to_numpy().view(np.uint64)
-            for _, keys, left in _prefix_keys(Words(batch.column("text")), langs, longest):
+            for _, keys, left in _phrase_keys(Words(batch.column("text")), langs, longest):
                 for keys_found in find(keys, left):
                     found.append(keys_found)
                     held += len(keys_found[0])
@@ -164,36 +170,29 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def count_longer(docs: DataFrame, size: int, growing: Broadcast, frequent: Broadcast) -> DataFrame:
-    """(key, n) of phrases of ``size`` words: those whose words but the last are in ``growing``
-    and whose last word is in ``frequent``.  Most are rare, so nothing but their key is shuffled."""
+    """(parent, last, n) of phrases of ``size`` words: those whose words but the last, the parent,
+    are in ``growing`` and whose last word is in ``frequent``."""
     def find(keys: list[np.ndarray], left: np.ndarray) -> Iterator[list[np.ndarray]]:
         at = np.flatnonzero(left[:SLICE_WORDS] >= size)
         at = at[_in_bitmap(frequent.value, keys[0][at + size - 1])]
-        yield [keys[size - 1][at[_in_bitmap(growing.value, keys[size - 2][at])]]]
+        at = at[_in_bitmap(growing.value, keys[size - 2][at])]
+        yield [keys[size - 2][at], keys[0][at + size - 1]]
 
-    return _counted(docs, size, ["key"], find)
+    return _counted(docs, size, ["parent", "last"], find)
 
 
-def find_parts(docs: DataFrame, longest: int, wanted: Broadcast) -> DataFrame:
-    """(key, lang_id, starts, ends) of the phrases in ``wanted``: the keys of their first and of their
-    last 1, 2, ... words, the whole phrase left out."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
-        for batch in by_size(batches):
-            words, langs = Words(batch.column("text")), batch.column("lang_id").to_numpy()
-            for start, keys, left in _prefix_keys(words, langs.view(np.uint64), longest):
-                for size in range(2, longest + 1):
-                    at = np.flatnonzero(left[:SLICE_WORDS] >= size)
-                    found, first = np.unique(keys[size - 1][at := at[_in_bitmap(wanted.value, keys[size - 1][at])]], return_index=True)
-                    fresh = ~np.isin(found, seen)
-                    seen, at = np.union1d(seen, found[fresh]), at[first[fresh]]
-                    parts = [np.stack(p, axis=1).view(np.int64).ravel() for p in (
-                        [keys[i][at] for i in range(size - 1)], [keys[i][at + size - 1 - i] for i in range(size - 1)])]
-                    lists = [pa.FixedSizeListArray.from_arrays(pa.array(p), size - 1).cast(pa.list_(pa.int64())) for p in parts]
-                    yield pa.record_batch([pa.array(found[fresh].view(np.int64)), pa.array(langs[words.text[start + at]]), *lists],
-                                          ["key", "lang_id", "starts", "ends"])
+_PHRASES = "key long, parent long, lang_id long, a long, starts array<long>, ends array<long>"
+
 
-    return docs.mapInArrow(run, "key long, lang_id long, starts array<long>, ends array<long>").dropDuplicates(["key"])
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give grown phrases their key and the keys of their last 1, 2, ... words."""
+    for batch in (b for b in batches if len(b)):
+        parent, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("parent", "last"))
+        before = batch.column("ends").flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)  # the parent's, the same number for all
+        ends = np.column_stack([last, _longer_key(before, last[:, None])])
+        lists = pa.FixedSizeListArray.from_arrays(pa.array(ends.view(np.int64).ravel()), ends.shape[1]).cast(pa.list_(pa.int64()))
+        yield pa.record_batch([pa.array(_longer_key(parent, last).view(np.int64)), *(batch.column(c) for c in ("parent", "lang_id", "a", "starts")), lists],
+                              ["key", "parent", "lang_id", "a", "starts", "ends"])
 
 
 def count_ends(docs: DataFrame, longest: int, wanted: Broadcast) -> DataFrame:
@@ -224,7 +223,7 @@ def spell(docs: DataFrame, longest: int, wanted: Broadcast) -> DataFrame:
         known = np.zeros(0, np.uint64)
         for batch in by_size(batches):
             words = Words(batch.column("text"))
-            for start, keys, left in _prefix_keys(words, batch.column("lang_id").to_numpy().view(np.uint64), longest):
+            for start, keys, left in _phrase_keys(words, batch.column("lang_id").to_numpy().view(np.uint64), longest):
                 for size in range(2, longest + 1):
                     at = np.flatnonzero(left[:SLICE_WORDS] >= size)
                     at = at[_in_bitmap(wanted.value, keys[size - 1][at])]
@@ -273,31 +272,46 @@ class PhraseMiner:
         bitmap.destroy()
         return kept
 
-    def grow(self, first_words: DataFrame) -> DataFrame:
-        """(key, n) of all frequent phrases that start with some words, these words included."""
-        levels = [first_words.select("key", "n")]
-        for size in range(2, self.longest + 1):
-            levels.append(self.keep_among(levels[-1], lambda b, size=size: count_longer(self.docs, size, b, self.frequent).where(F.col("n") >= self.least)))
-        return reduce(DataFrame.union, levels)
-
-    def settle(self, grown: DataFrame) -> DataFrame:
-        """(key, lang_id, a, l, r, total, score) of grown phrases that no longer phrase stands for."""
-        phrases = self.keep_among(grown, lambda b: find_parts(self.docs, self.longest, b).join(grown.withColumnRenamed("n", "a"), "key")
-                                  .withColumn("size", F.size("starts") + 1))
-        before = self.keep_among(phrases.where(F.col("size") < self.longest), lambda b: count_before(self.docs, self.longest, b, self.frequent)
+    def longer(self, grown: DataFrame, size: int) -> DataFrame:
+        """(key, parent, lang_id, a, starts, ends) of the frequent phrases that are one word longer than ``grown``:
+        the counts of their first 1, 2, ... words, and the keys of their last ones."""
+        parents = grown.select(F.col("key").alias("parent"), "lang_id", F.concat("starts", F.array("a")).alias("starts"), "ends")
+        return self.keep_among(grown, lambda b: count_longer(self.docs, size, b, self.frequent).where(F.col("n") >= self.least)
+                               .withColumnRenamed("n", "a").join(parents, "parent").mapInArrow(_with_keys, _PHRASES))
+
+    def pairs(self) -> DataFrame:
+        """All frequent phrases of two words."""
+        nothing = F.array().cast("array<long>")
+        return self.longer(self.words.select("key", "lang_id", F.col("n").alias("a"), nothing.alias("starts"), nothing.alias("ends")), 2)
+
+    def reach(self, pairs: DataFrame, place: int) -> dict[int, int]:
+        """For each language the count up to which first words can lead to the score of its pair at
+        ``place``; languages with fewer pairs are left out."""
+        last = self.words.select(F.col("key").alias("last"), F.col("n").alias("r"))
+        scored = pairs.withColumn("last", F.col("ends")[0]).join(last, "last").join(self.totals.select("lang_id", "total"), "lang_id").select(
+            "lang_id", "total", _score(F.col("a"), F.col("total"), F.col("starts")[0], F.col("r")).alias("score"))
+        placed = scored.withColumn("place", F.row_number().over(Window.partitionBy("lang_id").orderBy(F.desc("score")))).where(F.col("place") == place)
+        return {r["lang_id"]: 1000 * r["total"] // r["score"] for r in placed.where("score > 0").collect()}
+
+    def settle(self, pairs: DataFrame) -> DataFrame:
+        """(key, lang_id, a, l, r, total, score) of all phrases that start with some pairs and that no longer phrase stands for."""
+        levels = [pairs]
+        for size in range(3, self.longest + 1):
+            levels.append(self.longer(levels[-1], size))
+        grown = reduce(DataFrame.union, levels)
+        shorter = reduce(DataFrame.union, levels[:-1]) if self.longest > 2 else pairs.limit(0)
+        before = self.keep_among(shorter, lambda b: count_before(self.docs, self.longest, b, self.frequent)
                                  .groupBy(F.col("of").alias("key")).agg(F.max("n").alias("n")))
-        after = phrases.select(F.element_at("starts", -1).alias("key"), F.col("a").alias("n"))
-        longer = after.union(before).groupBy("key").agg(F.max("n").alias("longer"))
+        longer = grown.select(F.col("parent").alias("key"), F.col("a").alias("n")).union(before).groupBy("key").agg(F.max("n").alias("longer"))
 
         # Ends that start with a word of another round are still to be counted.
-        counts = grown.union(self.words.select("key", "n")).distinct()
-        ends = self.keep(phrases.select(F.explode("ends").alias("key")).distinct().join(counts, "key", "left_anti"))
+        counts = grown.select("key", F.col("a").alias("n")).union(self.words.select("key", "n"))
+        ends = self.keep(grown.select(F.explode("ends").alias("key")).distinct().join(counts, "key", "left_anti"))
         if not ends.isEmpty():
             counts = counts.union(self.keep_among(ends, lambda b: count_ends(self.docs, self.longest, b).join(ends, "key")))
-        cuts = phrases.select("key", "lang_id", "a", F.posexplode(F.arrays_zip("starts", F.reverse("ends").alias("ends"))).alias("k", "cut"))
-        cuts = (cuts.select("key", "lang_id", "a", "k", F.col("cut.starts").alias("start"), F.col("cut.ends").alias("end"))
-                .join(grown.select(F.col("key").alias("start"), F.col("n").alias("l")), "start")
-                .join(counts.select(F.col("key").alias("end"), F.col("n").alias("r")), "end").join(self.totals.select("lang_id", "total"), "lang_id"))
+        cuts = grown.select("key", "lang_id", "a", F.posexplode(F.arrays_zip(F.col("starts").alias("l"), F.reverse("ends").alias("end"))).alias("k", "cut"))
+        cuts = (cuts.select("key", "lang_id", "a", "k", "cut.l", "cut.end").join(counts.select(F.col("key").alias("end"), F.col("n").alias("r")), "end")
+                .join(self.totals.select("lang_id", "total"), "lang_id"))
         scored = cuts.withColumn("cut", F.struct(_score(F.col("a"), F.col("total"), F.col("l"), F.col("r")).alias("score"), "k", "l", "r"))
         best = scored.groupBy("key", "lang_id", "a", "total").agg(F.min("cut").alias("cut"))
         return self.keep(best.join(longer, "key", "left").where("longer is null or longer < a")
@@ -305,20 +319,13 @@ class PhraseMiner:
 
     def spelled(self, phrases: DataFrame) -> DataFrame:
         """Phrases with their text as ``phrase``, found in the documents."""
-        texts = self.keep_among(phrases, lambda b: spell(self.docs, self.longest, b))
-        return phrases.join(texts, "key")
-
-
-def _first_cuts(words: DataFrame, wanted: int) -> dict[int, int]:
-    """For each language the count up to which its frequent words, rarest first, are ``wanted`` words or a few more."""
-    sizes = words.groupBy("lang_id", "n").count()
-    before = F.sum("count").over(Window.partitionBy("lang_id").orderBy("n")) - F.col("count")
-    return {r["lang_id"]: r["n"] for r in sizes.withColumn("before", before).where(F.col("before") < wanted).groupBy("lang_id").agg(F.max("n").alias("n")).collect()}
+        return phrases.join(self.keep_among(phrases, lambda b: spell(self.docs, self.longest, b)), "key")
 
 
 def _between(low: Mapping[int, int], high: Mapping[int, int]) -> Column:
-    """Whether a first word's count lies above its language's low and not above its high."""
-    ranges = [(F.col("lang_id") == lang) & (F.col("n") > low[lang]) & (F.col("n") <= high[lang]) for lang in high]
+    """Whether the count of a phrase's first word lies above its language's low and not above its high."""
+    first = F.col("starts")[0]
+    ranges = [(F.col("lang_id") == lang) & (first > low[lang]) & (first <= high[lang]) for lang in high]
     return reduce(Column.__or__, ranges, F.lit(False))
 
 
@@ -332,16 +339,17 @@ def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP, long
     occurs is left out.  Ties go to the higher a, then to the lower phrase.
 
     A null text is empty, and a null lang is ``und``.  Rows that repeat count again.  The result
-    is empty without frequent phrases.  ``first_round`` sets how many first words are tried at first; it
-    changes the work, not the result.
+    is empty without frequent phrases.  ``first_round`` is the place of the pair of words that says how far the
+    first round goes; it changes the work, not the result.
     """
     miner = PhraseMiner(docs, least, longest)
     totals = {r["lang_id"]: r["total"] for r in miner.totals.collect()}  # one row a language
     largest = {r["lang_id"]: r["n"] for r in miner.words.groupBy("lang_id").agg(F.max("n").alias("n")).collect()}
-    low, high = dict.fromkeys(largest, 0), _first_cuts(miner.words, first_round or FIRST_ROUND * top)
+    pairs = miner.pairs()
+    low, high = dict.fromkeys(largest, 0), largest | miner.reach(pairs, first_round or FIRST_ROUND * top)
     best_first, rounds = Window.partitionBy("lang_id").orderBy(F.desc("score"), F.desc("a")), []
     while high:
-        rounds.append(miner.settle(miner.grow(miner.words.where(_between(low, high)))))
+        rounds.append(miner.settle(miner.keep(pairs.where(_between(low, high)))))
         found = reduce(DataFrame.union, rounds)
         places = found.withColumn("place", F.row_number().over(best_first)).where(F.col("place") == top)
         needed = {r["lang_id"]: r["score"] for r in places.select("lang_id", "score").collect()}
