@@ -75,6 +75,27 @@ def test_join_finds_what_brute_force_finds(spark, monkeypatch):
     assert all(found[i]["class_id"] == (0 if x else i) for i, x in enumerate(links))
 
 
+@pytest.mark.parametrize("n_words, edited, length", [(60, 6, 5), (400, 1, 6)])
+def test_prefixes_shorten_only_while_links_are_missed(spark, tmp_path, n_words, edited, length):
+    rng, texts = random.Random(4), []
+    for i in range(150):  # pairs that differ in their last words: 0.81 or 0.99 alike
+        words = invented(rng, n_words)
+        texts += [" ".join(words), " ".join(words[:-edited] + [f"new{i}x{j}" for j in range(edited)])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signed = near_duplicates.text_signatures(docs).selectExpr("text_id", "doc_id AS first_doc", "1L AS copies", "signature")
+    links, reached = near_duplicates.find_links(docs, signed, str(tmp_path))
+    assert reached == length
+    assert links.count() == links.select("text_id").distinct().count() == len(texts)
+
+
+def test_repeated_rows_are_not_compared_with_themselves(spark):
+    words = invented(random.Random(5), 80)
+    text, near, other = " ".join(words), " ".join([*words[:-1], "changed"]), " ".join(invented(random.Random(6), 80))
+    docs = spark.createDataFrame([(1, text), (1, text), (1, other), (2, near)], "doc_id long, text string")
+    found = sorted(tuple(r) for r in near_duplicates.near_duplicate_classes(docs).collect())
+    assert found == [(1, 1, 0), (1, 1, 2), (1, 1, 2), (2, 1, 2)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 110)] + [(7, 7)]
     roots = {r["node"]: r["root"] for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -29,9 +29,9 @@ from tillroll.session import new_work_dir
 
 SIMILARITY = 0.8
 #: Tries of the forest, and min-hashes of a signature in each.
-TREES, DEPTH = 16, 6
+TREES, DEPTH = 24, 6
 #: Share of the links to find.
-RECALL = 0.999
+RECALL = 0.9999
 #: Bytes of a path in a trie: its number, then two for each min-hash.
 PATH = 1 + 2 * DEPTH
 #: Texts of a gathering that are compared with each other in one go.
