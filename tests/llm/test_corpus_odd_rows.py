@@ -87,6 +87,15 @@ def test_mix_meets_targets(spark):
         assert abs(got - want) < 1e-3
 
 
+def test_stated_shares_of_own_topics(spark):
+    rows = [(i, "x" * 400, "en", "web", ("law", "news", "spam", None)[i % 4]) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, subject string")
+    mixed = source_mixing.mix_documents(docs, topics=F.col("subject"), targets={"topic": {"law": 0.6, "spam": 0.0, "absent": 0.0}})
+    held = {r["topic"]: r["held"] for r in mixed.groupBy("topic").agg(F.sum(F.col("probability") * F.col("tokens")).alias("held")).collect()}
+    total = sum(held.values())
+    assert {k: round(v / total, 3) for k, v in held.items()} == {"law": 0.6, "news": 0.2, "spam": 0.0, None: 0.2}
+
+
 def test_a_tiny_source_leaves_the_mix_its_size(spark):
     rows = [(i, "x" * 400, "en", "alone" if i == 0 else ("big", "small")[i % 10 == 0]) for i in range(3001)]
     drawn = source_mixing.draw_mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))

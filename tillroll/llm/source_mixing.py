@@ -39,18 +39,28 @@ def estimated_tokens(text: Column) -> Column:
     return F.greatest(F.ceil(F.coalesce(F.length(text), F.lit(0)) / 4), F.lit(1)).cast("double")
 
 
-def described(docs: DataFrame) -> DataFrame:
+def described(docs: DataFrame, topics: Column | None = None) -> DataFrame:
     """doc_id, source, lang, topic, tokens and a uniform draw for each document, with its columns as ``row``."""
     text = F.col("text").cast("string")
+    named = F.coalesce(topic(text), F.lit("prose")) if topics is None else topics.cast("string")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "doc_id"), 11) / F.lit(2.0**53)
     return docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
-                       F.coalesce(topic(text), F.lit("prose")).alias("topic"), estimated_tokens(text).alias("tokens"), draw.alias("draw"), F.struct("*").alias("row"))
+                       named.alias("topic"), estimated_tokens(text).alias("tokens"), draw.alias("draw"), F.struct("*").alias("row"))
 
 
-def tempered_targets(cells: DataFrame, tempers: Mapping[str, float]) -> DataFrame:
-    """Cells with a column ``to_<margin>`` for each margin: the share that its value should have."""
+def tempered_targets(cells: DataFrame, tempers: Mapping[str, float], targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
+    """Cells with a column ``to_<margin>`` for each margin: the share that its value should have.
+
+    ``targets`` states shares for some values of a margin.  Its other values, null among them,
+    divide what is left by their tempered size.  Shares of values that do not occur go to all others.
+    """
     for name, power in tempers.items():
         sums = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("raised"))
+        if stated := (targets or {}).get(name):
+            share = F.try_element_at(F.create_map(*[F.lit(x) for value, part in stated.items() for x in (value, float(part))]), F.col(name))
+            others = sums.where(share.isNull()).agg(F.sum("raised")).first()[0] or 1.0
+            left = max(0.0, 1 - sum(stated.values()))
+            sums = sums.withColumn("raised", F.coalesce(share, F.col("raised") * F.lit(left / others)))
         total = sums.agg(F.sum("raised")).first()[0] or 1.0
         sums = sums.select(F.col(name).alias("value"), (F.col("raised") / total).alias(f"to_{name}"))
         cells = cells.join(sums, cells[name].eqNullSafe(sums["value"]), "left").drop("value")
@@ -71,7 +81,7 @@ def rake(cells: DataFrame, margins: list[str]) -> DataFrame:
             weighted = weighted.withColumn("weight", F.when(held > 0, F.col("weight") * F.col(f"to_{name}") / held).otherwise(0.0))
         weighted.write.parquet(f"{folder}/{done}")
         weighted = spark.read.parquet(f"{folder}/{done}")
-        off = [weighted.groupBy(name).agg((F.abs(F.sum("weight") / F.first(f"to_{name}") - 1)).alias("off")) for name in margins[:-1]]
+        off = [weighted.groupBy(name).agg(F.abs(F.try_divide(F.sum("weight"), F.first(f"to_{name}")) - 1).alias("off")) for name in margins[:-1]]
         if all((table.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE for table in off):
             break
     return weighted
@@ -96,7 +106,8 @@ def budget_scale(cells: DataFrame, budget: float) -> float:
         scale = raised
 
 
-def mix_documents(docs: DataFrame, tempers: Mapping[str, float] = TEMPERS, budget: float | None = None) -> DataFrame:
+def mix_documents(docs: DataFrame, tempers: Mapping[str, float] = TEMPERS, budget: float | None = None,
+                  topics: Column | None = None, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
     """Every document with its probability and whether it is drawn.
 
     ``budget`` is the expected size of the mix, in tokens for each token of ``docs``.
@@ -104,14 +115,19 @@ def mix_documents(docs: DataFrame, tempers: Mapping[str, float] = TEMPERS, budge
     the budget in proportion to their factors.  Without a budget the mix is the largest
     that meets all targets exactly, which a single small source can make very small.
     The draw depends on the id alone, so documents with one id are drawn or left together
-    if their cells agree.  The columns of ``docs`` stand in the struct ``row``.
+if their cells agree.  The columns of ``docs`` stand in the struct ``row``.
+
+    ``topics`` names each document's topic; without it, a few marks in the text do.
+    ``targets`` states wanted shares, such as ``{"topic": {"law": 0.1}}``; a share of 0 leaves a value out.
+    A null text counts as one token.
+ columns of ``docs`` stand in the struct ``row``.
     """
     margins = list(tempers)
-    known = described(docs)
+    known = described(docs, topics)
     cells = known.groupBy(*margins).agg(F.sum("tokens").alias("tokens"))
     folder = new_work_dir(docs.sparkSession, "mixing-cells")
     cells.write.parquet(folder)
-    raked = rake(tempered_targets(docs.sparkSession.read.parquet(folder), tempers), margins).withColumn("factor", F.col("weight") / F.col("tokens"))
+    raked = rake(tempered_targets(docs.sparkSession.read.parquet(folder), tempers, targets), margins).withColumn("factor", F.col("weight") / F.col("tokens"))
     scale = 1 / (raked.agg(F.max("factor")).first()[0] or 1.0) if budget is None else budget_scale(raked, budget)
     factors = raked.select(*[F.col(m).alias(f"of_{m}") for m in margins], "factor")
     same = [known[m].eqNullSafe(factors[f"of_{m}"]) for m in margins]
@@ -119,9 +135,10 @@ def mix_documents(docs: DataFrame, tempers: Mapping[str, float] = TEMPERS, budge
             .withColumn("selected", F.col("draw") < F.col("probability")).drop("factor", "draw", *[f"of_{m}" for m in margins]))
 
 
-def draw_mix(docs: DataFrame, tempers: Mapping[str, float] = TEMPERS, budget: float = BUDGET) -> DataFrame:
-    """The drawn documents with all their columns."""
-    return mix_documents(docs, tempers, budget).where("selected").select("row.*")
+def draw_mix(docs: DataFrame, tempers: Mapping[str, float] = TEMPERS, budget: float = BUDGET,
+             topics: Column | None = None, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
+    """The drawn documents with all their columns; the arguments are those of ``mix_documents``."""
+    return mix_documents(docs, tempers, budget, topics, targets).where("selected").select("row.*")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
