@@ -1,15 +1,18 @@
-"""Benchmark windows, edited texts and the whole pipeline against brute force (all texts are made up for the tests)."""
+"""Benchmark windows, edited texts, mixing, resampling and the whole pipeline against brute force (all texts are made up for the tests)."""
 
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tillroll.llm import decontamination, fingerprints
+from tillroll.llm import decontamination, fingerprints, quality_sampling, source_mixing
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 VOCABULARY = [f"word{i}" for i in range(40)] + ["Ünd", "THE", "the"]
@@ -52,6 +55,71 @@ def test_benchmark_windows_equal_brute_force(spark):
         assert row["items_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
 
 
+def test_near_match_is_found_whichever_word_was_altered(spark):
+    item = [f"term{i:02}" for i in range(15)]
+    texts = {i: " ".join([*item[:i], "changed", *item[i + 1:]]) for i in range(5, 10)}  # no ten words in a row are left
+    docs = spark.createDataFrame([*texts.items(), (20, "term01 of another text")], "doc_id long, text string")
+    found = decontamination.contamination(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r["doc_id"]: (r["n_items"], r["n_near_items"]) for r in found.collect()} == {i: (0, 1) for i in texts} | {20: (0, 0)}
+
+
+def test_mixing_probabilities_equal_plain_fitting(spark):
+    rng = random.Random(12)
+    docs = [(i, "x" * rng.choice([40, 400, 4000]), rng.choices(["web", "books", None], [8, 2, 1])[0], rng.choice(["en", "de"]), rng.choice(["law", "news"]))
+            for i in range(300)]
+    tempers, wanted = {"source": 0.7, "lang": 0.9, "topic": 1.0}, {"law": 0.3, "news": 0.7}
+    tokens = Counter()
+    for _, text, *cell in docs:
+        tokens[tuple(cell)] += len(text) / 4
+    targets = []
+    for m, power in enumerate(tempers.values()):
+        sums = Counter()
+        for cell, n in tokens.items():
+            sums[cell[m]] += n
+        raised = wanted if m == 2 else {value: n ** power for value, n in sums.items()}
+        targets.append({value: n / sum(raised.values()) for value, n in raised.items()})
+    weights = dict(tokens)
+    for _ in range(500):
+        for m, target in enumerate(targets):
+            held = Counter()
+            for cell, w in weights.items():
+                held[cell[m]] += w
+            weights = {cell: w * target[cell[m]] / held[cell[m]] for cell, w in weights.items()}
+    low, high = 0.0, 1e12
+    for _ in range(200):  # the scale at which the drawn tokens fill the budget
+        scale = (low + high) / 2
+        drawn = sum(n * min(1, scale * weights[cell] / n) for cell, n in tokens.items())
+        low, high = (scale, high) if drawn < 0.6 * sum(tokens.values()) else (low, scale)
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string, lang string, subject string")
+    found = source_mixing.mix_documents(table, tempers, 0.6, F.col("subject"), {"topic": wanted}).collect()
+    assert len(found) == len(docs)
+    for row in found:
+        cell = (row["source"], row["lang"], row["topic"])
+        assert row["probability"] == pytest.approx(min(1, low * weights[cell] / tokens[cell]), rel=2e-3)
+
+
+def test_importance_equals_plain_counts_and_highest_draws_are_taken(spark):
+    rng = random.Random(13)
+    texts = {i: " ".join(rng.choices("abcde", [5, 1, 1, 1, 1] if i % 3 else [1, 1, 1, 1, 5], k=rng.randint(1, 40))) for i in range(2000)}
+    good = [i for i in texts if i % 3 == 0][:200]
+
+    def grams(text):
+        parts = text.split()
+        return Counter(parts) + Counter(zip(parts, parts[1:]))
+
+    raw, target = sum(map(grams, texts.values()), Counter()), sum((grams(texts[i]) for i in good), Counter())
+    smoothed = quality_sampling.BUCKETS  # one is added to every bucket of hashed words
+    ratio = {g: math.log((target[g] + 1) / (target.total() + smoothed) / ((n + 1) / (raw.total() + smoothed))) for g, n in raw.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = quality_sampling.resample(docs, spark.createDataFrame([(i,) for i in good], "doc_id long"), keep=0.3).collect()
+    for row in found:
+        assert row["log_weight"] == pytest.approx(sum(ratio[g] * n for g, n in grams(texts[row["doc_id"]]).items()), abs=1e-6)
+    highest = sorted(found, key=lambda r: -r["draw"])[:600]
+    assert {r["doc_id"] for r in found if r["selected"]} == {r["doc_id"] for r in highest}
+    noise = [r["draw"] - r["log_weight"] for r in found]
+    assert sum(noise) / len(noise) == pytest.approx(0.5772, abs=0.1)  # the mean of Gumbel noise
+
+
 def test_edited_texts_and_likeness(spark):
     rng = random.Random(10)
     texts = ["", None, "a", "漢字é"] + [" ".join(rng.choices(VOCABULARY, k=rng.choice([3, 50, 2000]))) for _ in range(30)]

@@ -1,7 +1,7 @@
 """Benchmark passages in training documents, found with a positional inverted index.
 
 A passage is a window of ten consecutive words of a benchmark item.  It can only
-occur where its rarest word does, so the index stores the places of these words
+occur where its rarest words do, so the index stores the places of these words
 alone, each with the words around it.  Aligning a place in a document with the same
 word's place in an item gives the run of equal words through both; a run of ten or
 more is made of whole passages.  Frequent words are never looked up unless an item
@@ -22,6 +22,9 @@ from tillroll.session import new_work_dir
 WINDOW = 10
 #: Words in common, within ``WINDOW`` - 1 on either side of a shared rare word, that make a near match.
 NEAR = 10
+#: Different words by which a passage is looked up.  One finds every exact passage;
+#: the second finds near matches in which the rarest word was altered.
+LOOKUPS = 2
 #: Look-up words are sent to all executors in blocks of so many, about 64 MB.
 BLOCK_WORDS = 1_000_000
 
@@ -48,8 +51,8 @@ def item_windows(items: DataFrame) -> DataFrame:
 def rare_places(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:
     """The places in items (item_id, word, item_at, item_near, n_item) by which their passages are looked up.
 
-    A passage's place is that of its word with the fewest occurrences in all documents;
-    passages with a word that no document has are left out.
+    A passage's places are those of its ``LOOKUPS`` different words with the fewest
+    occurrences in all documents.  Words that no document has are left out.
     """
     spark = docs.sparkSession
     item_windows(items).write.parquet(f"{folder}/windows")
@@ -60,10 +63,14 @@ def rare_places(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:
         text.join(block, "word").groupBy("word").count().write.mode("append").parquet(f"{folder}/counts")
     if vocabulary.isEmpty():
         return windows.select("item_id", F.lit("").alias("word"), F.col("start").alias("item_at"), F.col("words").alias("item_near"), F.lit(0).alias("n_item"))
-    placed = windows.select("item_id", "words", "start", F.posexplode(F.slice("words", F.col("start") + 1, F.lit(WINDOW))).alias("i", "word"))
-    known = placed.join(spark.read.parquet(f"{folder}/counts"), "word", "left").groupBy("item_id", "words", "start").agg(
-        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), F.col("word"), (F.col("start") + F.col("i")).alias("at"))).alias("rarest"))
-    return (known.where("rarest.n > 0").select("item_id", "words", F.col("rarest.word").alias("word"), F.col("rarest.at").alias("item_at")).distinct()
+    passages = windows.withColumn("passage", F.slice("words", F.col("start") + 1, F.lit(WINDOW)))
+    placed = (passages.select("item_id", "words", "start", "passage", F.posexplode("passage").alias("i", "word"))
+              .where(F.array_position("passage", F.col("word")) == F.col("i") + 1))
+    place = F.struct(F.col("count").alias("n"), F.col("word"), (F.col("start") + F.col("i")).alias("at"))
+    rarest = placed.join(spark.read.parquet(f"{folder}/counts"), "word").groupBy("item_id", "words", "start").agg(
+        F.slice(F.array_sort(F.collect_list(place)), 1, LOOKUPS).alias("rarest"))
+    return (rarest.select("item_id", "words", F.explode("rarest").alias("place"))
+            .select("item_id", "words", F.col("place.word").alias("word"), F.col("place.at").alias("item_at")).distinct()
             .select("item_id", "word", "item_at", _around("words", F.col("item_at")).alias("item_near"), F.size("words").alias("n_item")))
 
 
