@@ -13,9 +13,11 @@ from __future__ import annotations
 import argparse
 from datetime import datetime, timezone
 
+from pyspark.sql import SparkSession
+
 from tillroll.plans import batch_job, daily
 from tillroll.plans.retail import RetailData
-from tillroll.session import build_session
+from tillroll.session import build_session, remove_work_dirs
 
 # Commands that work on an existing job folder alone.
 ON_JOB_FOLDER = {"refresh-kpis": batch_job.refresh_kpis, "models": daily.report_models, "diagnose": daily.diagnose_exports}
@@ -35,6 +37,14 @@ def main(argv: list[str] | None = None) -> None:
     if args.command not in ON_JOB_FOLDER and not args.raw:
         parser.error("--raw is required")
     spark = build_session(args.master)
+    try:
+        run_command(spark, args)
+    finally:
+        remove_work_dirs(spark)
+
+
+def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one command and show its result."""
     if args.command in ON_JOB_FOLDER:
         ON_JOB_FOLDER[args.command](spark, args.out).show(100, truncate=False)
         return

@@ -36,6 +36,10 @@ def build_session(master: str | None = "local[*]", app_name: str = "tillroll", s
     return builder.getOrCreate()
 
 
+#: Work folders made by this process.
+_WORK_DIRS: set[str] = set()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -57,4 +61,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _WORK_DIRS.add(path)
+    return path
+
+
+def remove_work_dirs(spark: SparkSession, *paths: str) -> None:
+    """Remove work folders that this process made: the given ones, or all.
+
+    Results that are read from them must have been written elsewhere or shown before.
+    Any other folder is refused.
+    """
+    if others := set(paths) - _WORK_DIRS:
+        raise ValueError(f"Not made by this process: {sorted(others)}")
+    for path in sorted(paths or _WORK_DIRS):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators.observability import RUN_COLUMNS, RUN_SCHEMA
+from tillroll.session import new_work_dir, remove_work_dirs
 
 # Tables in load order: parents before children.
 TABLE_SCHEMAS = {
@@ -151,7 +152,9 @@ class Warehouse:
         The batch is written before it is compared with the table, so that it is computed once,
         and so are the new rows, which are checked, appended and returned.
         """
-        folder = f"{self.path}/_batches/{table}-{time.time_ns()}"
+        return self._append_new(table, batch, new_work_dir(self.spark, f"new-{table}"))
+
+    def _append_new(self, table: str, batch: DataFrame, folder: str) -> DataFrame:
         self._conform(table, batch).write.parquet(f"{folder}/batch")
         self.new_rows(table, self.spark.read.parquet(f"{folder}/batch")).write.parquet(f"{folder}/new")
         fresh = self.spark.read.parquet(f"{folder}/new")
@@ -162,7 +165,11 @@ class Warehouse:
     def load_incremental(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Append only rows with unseen keys; create absent tables first."""
         self.create_missing()
-        counts = [(table, self.append_new(table, tables[table]).count()) for table in TABLE_SCHEMAS if table in tables]
+        counts = []
+        for table in (t for t in TABLE_SCHEMAS if t in tables):
+            folder = new_work_dir(self.spark, f"new-{table}")
+            counts.append((table, self._append_new(table, tables[table], folder).count()))
+            remove_work_dirs(self.spark, folder)  # a stream loads batches without end
         return self.spark.createDataFrame(counts, "table_name string, loaded_rows bigint")
 
     # -- run log --------------------------------------------------------------------------------------------------
