@@ -57,6 +57,15 @@ def test_duplicate_accounts_equal_all_pairs(spark):
     assert found == {k: (v, sizes[v]) for k, v in person.items() if sizes[v] > 1}
 
 
+def test_pieces_of_names_are_never_broadcast(spark):
+    folder = new_work_dir(spark, "test-names")
+    spark.createDataFrame([("Kenya", date(2025, 1, 1), n, f"C-{i}") for i, n in enumerate(["Ana Sousa", "Ana Susa", "Bo"])],
+                          "country string, signup_date date, customer_name string, first_id string").write.parquet(folder)
+    close = cs._close_names(spark.read.parquet(folder))
+    assert {tuple(r) for r in close.collect()} == {("C-1", "C-0")}  # the shorter name is met by the longer one
+    assert "Broadcast" not in close._jdf.queryExecution().executedPlan().toString()
+
+
 def test_buyers_of_any_span_from_monthly_summaries(spark):
     rng = random.Random(7)
     orders = [(f"C-{min(int(rng.paretovariate(0.5)), 20_000)}", f"2025-{rng.randint(1, 5):02}") for _ in range(30_000)]

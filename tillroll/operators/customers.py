@@ -34,20 +34,43 @@ def repurchase_curve(orders: DataFrame, customers: DataFrame) -> DataFrame:
                         F.product(1 - F.col("purchases") / F.col("at_risk")).over(so_far).alias("still_waiting"))
 
 
-def _piece_keys(size: Column, text: Column, shifts: int) -> Column:
-    """Keys under which a name meets names of ``size`` characters that are close to it.
+def _piece_keys(text: Column, fewer: int, moves: dict[int, range]) -> list[Column]:
+    """Keys under which a name meets names that are ``fewer`` characters shorter and close to it.
 
-    A name is cut into one piece more than edits are allowed, so that one piece at least is
-    unchanged in every close name, moved by ``shifts`` places at most.
+    The shorter name is cut into one piece more than edits are allowed; ``moves`` has the
+    places by which each piece can be moved in the longer one.
     """
-    pieces = MOST_EDITS + 1
+    pieces, size = MOST_EDITS + 1, F.length(text) - fewer
 
-    def key(i: int, shift: int) -> Column:
+    def key(i: int, move: int) -> Column:
         start, end = F.floor(size * i / pieces), F.floor(size * (i + 1) / pieces)
-        piece = F.substring(text, (start + shift + 1).cast("int"), (end - start).cast("int"))
-        return F.when((start + shift >= 0) & (end + shift <= F.length(text)), F.struct(size.cast("int").alias("size"), F.lit(i).alias("i"), piece.alias("piece")))
+        piece = F.substring(text, (start + move + 1).cast("int"), (end - start).cast("int"))
+        return F.when((start + move >= 0) & (end + move <= F.length(text)), F.struct(size.cast("int").alias("size"), F.lit(i).alias("i"), piece.alias("piece")))
 
-    return F.array_compact(F.array(*[key(i, s) for i in range(pieces) for s in range(-shifts, shifts + 1)]))
+    return [key(i, m) for i, places in moves.items() for m in places]
+
+
+def _moves(fewer: int) -> dict[int, range]:
+    """Places by which each piece of a close name can be moved in a name with ``fewer`` characters more.
+
+    Some piece i is unchanged with at most i edits before it and at most MOST_EDITS - i after it.
+    """
+    return {i: range(max(-i, fewer - (MOST_EDITS - i)), min(i, fewer + MOST_EDITS - i) + 1) for i in range(MOST_EDITS + 1)}
+
+
+def _close_names(names: DataFrame) -> DataFrame:
+    """Pairs (a, b) of names (``first_id``, ``customer_name``) of one country and signup date that are at most ``MOST_EDITS`` edits apart.
+
+    The pieces are many times larger than the stored names that Spark judges them by, so they are
+    always shuffled, never sent whole to every executor.
+    """
+    name = F.col("customer_name")
+    own = _piece_keys(name, 0, {i: range(1) for i in range(MOST_EDITS + 1)})
+    met = [k for fewer in range(MOST_EDITS + 1) for k in _piece_keys(name, fewer, _moves(fewer))]
+    stored = names.select("country", "signup_date", F.col("first_id").alias("a"), name.alias("name_a"), F.explode(F.array(*own)).alias("key"))
+    sought = names.select("country", "signup_date", F.col("first_id").alias("b"), name.alias("name_b"), F.explode(F.array_compact(F.array(*met))).alias("key"))
+    return stored.hint("merge").join(sought, ["country", "signup_date", "key"]).where("a <> b").where(
+        F.levenshtein("name_a", "name_b", MOST_EDITS).between(0, MOST_EDITS)).select("a", "b").distinct()
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -82,15 +105,8 @@ def duplicate_accounts(customers: DataFrame) -> DataFrame:
     place = ["country", "signup_date", "customer_name"]
     spark, folder = customers.sparkSession, new_work_dir(customers.sparkSession, "account-names")
     customers.where(F.col("customer_name") != UNKNOWN_CUSTOMER).groupBy(*place).agg(F.min("customer_id").alias("first_id")).write.parquet(folder)
-    names = spark.read.parquet(folder).withColumn("size", F.length("customer_name"))
-    stored = names.select("country", "signup_date", F.col("first_id").alias("a"), F.col("customer_name").alias("name_a"),
-                          F.explode(_piece_keys(F.col("size"), F.col("customer_name"), 0)).alias("key"))
-    sizes = F.array(*[F.col("size") - i for i in range(MOST_EDITS + 1)])
-    sought = names.select("country", "signup_date", F.col("first_id").alias("b"), F.col("customer_name").alias("name_b"), F.explode(sizes).alias("other")).select(
-        "country", "signup_date", "b", "name_b", F.explode(F.array_distinct(_piece_keys(F.col("other"), F.col("name_b"), MOST_EDITS))).alias("key"))
-    near = stored.join(sought, ["country", "signup_date", "key"]).where("a <> b").where(
-        F.levenshtein("name_a", "name_b", MOST_EDITS).between(0, MOST_EDITS)).select("a", "b").distinct()
-    named = customers.join(names.select(*place, "first_id"), place).join(_groups(near), F.col("first_id") == F.col("node"), "left").select(
+    names = spark.read.parquet(folder)
+    named = customers.join(names.hint("merge"), place).join(_groups(_close_names(names)), F.col("first_id") == F.col("node"), "left").select(
         "customer_id", F.coalesce("group", "first_id").alias("person_id"))
     people = named.groupBy("person_id").agg(F.count("*").alias("accounts")).where("accounts > 1")
     return named.join(people, "person_id").select("customer_id", "person_id", "accounts")
