@@ -9,10 +9,12 @@ from decimal import Decimal
 
 import pytest
 from helpers import base_tables
+from pyspark.sql import functions as F
 
 from tillroll.operators import deliveries as dl
 from tillroll.operators.cleaning import clean_all
 from tillroll.session import new_work_dir
+from tillroll.streaming import monthly_revenue
 from tillroll.streaming.monthly_revenue import MonthlyRevenueStream
 from tillroll.streaming.order_feed import FEED_SCHEMA
 
@@ -100,3 +102,14 @@ def test_quarantined_orders_name_every_cause(spark, loaded, valid, sent):
     for k, r in found.items():
         good = [s for s in sorted(sent, key=lambda s: (s[10], s[8], s[9])) if s[0].endswith(k) and s[4] in ("1", "2") and "99999999" not in s[2]]
         assert (r["recovered_at"], r["recovered_revenue"]) == ((good[0][10], Decimal(good[0][4]) * Decimal(good[0][6])) if good else (None, None))
+
+
+def test_a_batch_looks_only_at_known_orders_that_it_sends_again(spark, feed, loaded, monkeypatch):
+    seen, latest = [], monthly_revenue._latest
+    monkeypatch.setattr(monthly_revenue, "_latest", lambda rows: seen.append(rows.count()) or latest(rows))
+    stream = MonthlyRevenueStream(spark, new_work_dir(spark, "test-known"), loaded["customers"].clean, loaded["products"].clean)
+    orders = loaded["orders"].clean
+    stream.start(orders)
+    one = orders.agg(F.min("order_id")).first()[0]
+    stream.add(feed.limit(1).withColumns({"order_id": F.lit(one), "quantity": F.lit("1"), "customer_id": F.lit("C-00000001")}), 0)
+    assert orders.count() > 1 and seen == [1, 1]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import half_up_ratio, money
 from tillroll.operators.deliveries import valid_deliveries
+from tillroll.session import new_work_dir, remove_work_dirs
 from tillroll.sources.feed import ARRIVAL_ORDER
 from tillroll.streaming.order_feed import FEED_SCHEMA
 
@@ -56,14 +57,18 @@ class MonthlyRevenueStream:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch of landed rows."""
-        sent = _latest(valid_deliveries(batch, self.customers, self.products).select(
-            "order_id", F.col("arrived_at").cast("timestamp").alias("arrived_at"), "feed_file", "line_no", "order_month", F.col("revenue").cast(SUM_TYPE).alias("revenue")))
-        known = _latest(self._before("orders", batch_id))
+        folder = new_work_dir(self.spark, "landed-orders")
+        _latest(valid_deliveries(batch, self.customers, self.products).select(
+            "order_id", F.col("arrived_at").cast("timestamp").alias("arrived_at"), "feed_file", "line_no", "order_month", F.col("revenue").cast(SUM_TYPE).alias("revenue"))).write.parquet(folder)
+        sent = self.spark.read.parquet(folder)
+        # Of the orders known so far, only those sent again are looked at.
+        known = _latest(self._before("orders", batch_id).join(sent.select("order_id"), "order_id", "left_semi"))
         old = [F.col(f"k.{c}").alias(f"old_{c}") for c in ("order_month", "revenue")]
         arrival, known_arrival = (F.struct(*[F.col(f"{side}.{c}") for c in ARRIVAL_ORDER]) for side in "sk")
         changed = sent.alias("s").join(known.alias("k"), "order_id", "left").where(F.col("k.order_month").isNull() | (arrival > known_arrival))
         path = f"{self.root}/orders/batch={batch_id}"
         changed.select("order_id", *[f"s.{c}" for c in (*ARRIVAL_ORDER, "order_month", "revenue")], *old).write.mode("overwrite").parquet(path)
+        remove_work_dirs(self.spark, folder)  # a stream takes in batches without end
 
         orders = self.spark.read.parquet(path)
         added = orders.select("order_month", F.col("revenue").alias("rev"), F.lit(1).alias("orders"))
