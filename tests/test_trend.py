@@ -15,6 +15,7 @@ from tillroll.plans import batch_job, jobs
 from tillroll.plans.retail import RetailData
 from tillroll.session import new_work_dir
 from tillroll.sources.csv import write_csv
+from tillroll.sources.warehouse import Warehouse
 
 START = datetime(2026, 2, 1, tzinfo=timezone.utc)
 
@@ -92,6 +93,27 @@ def test_a_repeated_run_replaces_its_own_counts(spark):
         (0, 1, Decimal("0.25"), None), (1, 0, Decimal(0), Decimal("-0.25"))]
 
 
+def test_deliveries_checked_together_count_as_checked_alone(spark, tiny_dir):
+    d = RetailData.from_dir(spark, tiny_dir)
+    sent = [[_order(1, "2025-01-02", 1, "1", "10"), _order(1, "none", 1, "1", "10")], [_order(1, "2025-01-02", 1, "0", "10"), _order(2, "2025-01-02", 1, "1", "10", customer=99_999_999)], []]
+    runs = [batch_job.Delivery(START + timedelta(days=i), START + timedelta(days=i), date(2026, 2, 1 + i)) for i in range(3)]
+    rows = [(*o, n * 10 + i, run.run_id) for n, (run, orders) in enumerate(zip(runs, sent, strict=True)) for i, o in enumerate(orders)]
+    together = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ORDER_COLS) + ", line_seq bigint, run_id string")
+    found = []
+    for each in (False, True):
+        root = new_work_dir(spark, "test-deliveries")
+        Warehouse(spark, f"{root}/warehouse").load_full({t: c.clean for t, c in clean_all(base_tables(spark)).items()})
+        if each:
+            for run in runs:
+                batch_job.check_delivery(spark, together.where(F.col("run_id") == run.run_id).drop("run_id"), d.raw, d.rules, root, run.started_at, run.finished_at, run.landed_on)
+        else:
+            batch_job.check_deliveries(spark, together, d.raw, d.rules, root, runs)
+        history = {tuple(r) for r in batch_job.issue_history(spark, batch_job.JobLayout(root)).collect()}
+        found.append((history, Warehouse(spark, f"{root}/warehouse").run_log().collect()))
+    assert found[0] == found[1] and [r.rows_read for r in found[0][1]] == [2, 2, 0]
+    assert {(r[0], r[5]) for r in found[0][0] if r[4] == "duplicate_key"} == {(runs[0].run_id, 1)}  # the second day repeats no key of its own
+
+
 def test_numbers_next_to_a_bound(spark, tiny_dir):
     rules = load_rules(RetailData.from_dir(spark, tiny_dir).rules)
     orders = [(*_order(1, "2025-01-02", 1, "1e-19", "10")[:5], "0.8000000000000000001", "10", "Completed")]

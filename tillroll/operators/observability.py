@@ -39,18 +39,18 @@ def table_counts(raw: Mapping[str, DataFrame], clean: Mapping[str, DataFrame],
             .orderBy("_pos").drop("_pos"))
 
 
-def _utc(ts: datetime) -> datetime:
+def utc(ts: datetime) -> datetime:
     return ts.replace(tzinfo=timezone.utc) if ts.tzinfo is None else ts.astimezone(timezone.utc)
 
 
 def run_id_for(started_at: datetime) -> str:
     """Run id from the start time to the microsecond, e.g. 20260201T060000123456Z."""
-    s = _utc(started_at)
+    s = utc(started_at)
     return s.strftime("%Y%m%dT%H%M%S") + f"{s.microsecond:06d}Z"
 
 
 def duration_seconds(started_at: datetime, finished_at: datetime) -> float:
-    delta = _utc(finished_at) - _utc(started_at)
+    delta = utc(finished_at) - utc(started_at)
     micros = (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
     return float((Decimal(micros) / Decimal(1_000_000)).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP))
 
@@ -66,8 +66,8 @@ def run_summary(spark: SparkSession, mode: str, started_at: datetime, finished_a
             .select(
                 F.lit(run_id_for(started_at)).alias("run_id"),
                 F.lit(mode).alias("mode"),
-                F.lit(_utc(started_at)).cast("timestamp").alias("started_at_utc"),
-                F.lit(_utc(finished_at)).cast("timestamp").alias("finished_at_utc"),
+                F.lit(utc(started_at)).cast("timestamp").alias("started_at_utc"),
+                F.lit(utc(finished_at)).cast("timestamp").alias("finished_at_utc"),
                 F.lit(duration_seconds(started_at, finished_at)).cast("double").alias("duration_seconds"),
                 F.lit(status).alias("status"),
                 F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),

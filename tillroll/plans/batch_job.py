@@ -7,6 +7,7 @@ Layout of a job folder (``root``, on shared storage)::
     root/exports/{executive_overview,...}                               eight CSV exports
     root/reports/{quality_diagnosis,remediation_backlog}                CSV
     root/staging/<run id>/{customers,...}                               flagged rows, Parquet
+    root/staging/delivered_orders/run_id=<run id>                       flagged rows of checked deliveries, Parquet
     root/issue_history                                                  issue counts of every run, Parquet
     root/kpi_sums/{months,products,customers}                           sums that new orders are added to, Parquet
 
@@ -20,7 +21,7 @@ KPIs are computed from the written warehouse, never from the cleaning plan.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from decimal import Decimal
@@ -32,7 +33,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators import kpis
-from tillroll.operators.cleaning import Cleaned, finish_cleaning, flag_orders, quarantine_rows
+from tillroll.operators.cleaning import REJECT, Cleaned, finish_cleaning, flag_orders, quarantine_rows
 from tillroll.operators.contracts import assert_required_columns, contract_issues, load_rules
 from tillroll.operators.health import (
     DEFAULT_MINIMUM_SCORE,
@@ -41,7 +42,7 @@ from tillroll.operators.health import (
     kpi_reconciliation,
     quality_threshold,
 )
-from tillroll.operators.observability import RUN_SCHEMA, run_id_for, run_summary, table_counts
+from tillroll.operators.observability import RUN_SCHEMA, duration_seconds, run_id_for, run_summary, table_counts, utc
 from tillroll.operators.quality import highest_risk_table, issue_log, quality_diagnosis, quality_summary, remediation_backlog
 from tillroll.plans.staging import StagedCleaning
 from tillroll.sources.csv import read_csv_export, scan_csv, scan_large_csv, write_csv
@@ -90,8 +91,9 @@ class JobLayout:
     def kpi_sums(self, name: str) -> str:
         return f"{self.root}/kpi_sums/{name}"
 
-    def delivery(self, run_id: str) -> str:
-        return f"{self.root}/staging/{run_id}/delivered_orders"
+    @property
+    def deliveries(self) -> str:
+        return f"{self.root}/staging/delivered_orders"
 
     @property
     def issue_history(self) -> str:
@@ -140,6 +142,10 @@ def health_failures(spark: SparkSession, layout: JobLayout,
     return failures_table(spark, missing, threshold, reconciliation)
 
 
+HISTORY_SCHEMA = ("run_id string, landed_on date, table_name string, rows_read bigint, issue_type string, issue_count bigint, "
+                  "recorded_at_ns bigint")
+
+
 def keep_issue_counts(layout: JobLayout, run_id: str, rows_read: DataFrame, issues: DataFrame,
                       landed_on: date | None = None) -> None:
     """Add a run's issue counts to the history; ``rows_read`` has (table_name, rows_read)."""
@@ -157,29 +163,72 @@ def issue_history(spark: SparkSession, layout: JobLayout) -> DataFrame:
             .where("recorded_at_ns = last").drop("recorded_at_ns", "last"))
 
 
+# Standardised order rows with their rejection.
+DELIVERY_SCHEMA = ("order_id string, order_date date, customer_id string, product_id string, quantity decimal(12,3), discount decimal(8,4), "
+                   "unit_price decimal(14,4), status string, line_seq bigint, unit_cost decimal(14,4), _reject string, run_id string")
+
+
 def staged_delivery(spark: SparkSession, layout: JobLayout, run_id: str) -> Cleaned:
     """The cleaned forms of a delivery that was checked."""
-    return finish_cleaning("orders", spark.read.parquet(layout.delivery(run_id)))
+    flagged = spark.read.schema(DELIVERY_SCHEMA).parquet(layout.deliveries)
+    return finish_cleaning("orders", flagged.where(F.col("run_id") == run_id))
 
 
-def check_delivery(spark: SparkSession, orders: DataFrame, raw: Mapping[str, DataFrame], rules, root: str,
-                   started_at: datetime, finished_at: datetime | None = None, landed_on: date | None = None) -> DataFrame:
-    """Validate and clean one delivery of orders without loading it: log the run and keep its
-    issue counts.  References are checked against the raw tables and the warehouse."""
+@dataclass(frozen=True)
+class Delivery:
+    """When one delivery of orders is checked, and the date it landed."""
+
+    started_at: datetime
+    finished_at: datetime | None = None
+    landed_on: date | None = None
+
+    @property
+    def run_id(self) -> str:
+        return run_id_for(self.started_at)
+
+
+def check_deliveries(spark: SparkSession, orders: DataFrame, raw: Mapping[str, DataFrame], rules, root: str,
+                     deliveries: Sequence[Delivery]) -> DataFrame:
+    """Validate and clean deliveries of orders without loading them: log a run for each, keep
+    its issue counts, and return the run records.
+
+    ``orders`` has the rows of all deliveries with their ``run_id``, numbered throughout.  All are checked in one pass, each on
+    its own; references are checked against the raw tables and the warehouse.
+    """
     rule_list = [r for r in load_rules(rules) if r.table_name == "orders"]
-    layout, run_id = JobLayout(root.rstrip("/")), run_id_for(started_at)
+    layout, within = JobLayout(root.rstrip("/")), ["run_id"]
     warehouse = Warehouse(spark, layout.warehouse)
-    contract = contract_issues({**raw, "orders": orders}, rule_list)
-    flag_orders(orders, warehouse.read("customers"), warehouse.read("products")).write.mode("overwrite").parquet(layout.delivery(run_id))
-    cleaned = staged_delivery(spark, layout, run_id)
-    counts = table_counts({"orders": orders}, {"orders": cleaned.clean})
-    counts = spark.createDataFrame(counts.collect(), counts.schema)  # one row, used twice
-    keep_issue_counts(layout, run_id, counts.select("table_name", F.col("raw_rows").alias("rows_read")),
-                      issue_log(contract, cleaned.issues), landed_on)
-    found = issue_history(spark, layout).where(F.col("run_id") == run_id).agg(F.sum("issue_count")).first()[0]
-    record = _record(spark, run_summary(spark, "check", started_at, finished_at or _now(), counts, spark.range(found or 0)))
-    warehouse.upsert_run(record)
-    return record
+    (flag_orders(orders, warehouse.read("customers"), warehouse.read("products"), ["line_seq", *within])
+     .withColumn("line_seq", F.col("line_seq").cast("bigint")).repartition("run_id", F.col("line_seq") % 8)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(layout.deliveries))
+    flagged = spark.read.schema(DELIVERY_SCHEMA).parquet(layout.deliveries).join(F.broadcast(orders.select("run_id").distinct()), "run_id", "left_semi")
+    rows = flagged.groupBy("run_id").agg(F.count("*").alias("rows_read"), F.count_distinct(F.when(F.col(REJECT).isNull(), F.col("order_id"))).alias("clean"))
+    found = (contract_issues({**raw, "orders": orders}, rule_list, within=within).select("run_id", "issue_type")
+             .unionByName(flagged.where(F.col(REJECT).isNotNull()).select("run_id", F.col(REJECT).alias("issue_type")))
+             .groupBy("run_id", "issue_type").agg(F.count("*").alias("n")))
+    # A few rows for each delivery from here on.
+    read = {r.run_id: r for r in rows.collect()}
+    issues = {d.run_id: {} for d in deliveries}
+    for r in found.collect():
+        issues[r.run_id][r.issue_type] = r.n
+    now, history, records = time.time_ns(), [], []
+    for d in deliveries:
+        n, clean = (read[d.run_id].rows_read, read[d.run_id].clean) if d.run_id in read else (0, 0)
+        history += [(d.run_id, d.landed_on, "orders", n, kind, count, now) for kind, count in (issues[d.run_id] or {None: None}).items()]
+        finished = d.finished_at or _now()
+        records.append((d.run_id, "check", utc(d.started_at), utc(finished), duration_seconds(d.started_at, finished), "success", n, clean, n - clean,
+                        sum(issues[d.run_id].values()), 0))
+    spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(layout.issue_history)
+    result = spark.createDataFrame(records, RUN_SCHEMA)
+    warehouse.upsert_run(result.coalesce(1))
+    return result
+
+
+def check_delivery(spark: SparkSession, orders: DataFrame, raw: Mapping[str, DataFrame], rules, root: str,
+                   started_at: datetime, finished_at: datetime | None = None, landed_on: date | None = None) -> DataFrame:
+    """``check_deliveries`` for a single one; returns its run record."""
+    delivery = Delivery(started_at, finished_at, landed_on)
+    return check_deliveries(spark, orders.withColumn("run_id", F.lit(delivery.run_id)), raw, rules, root, [delivery])
 
 
 def _now() -> datetime:
@@ -346,6 +395,6 @@ def write_kpi_exports(spark: SparkSession, layout: JobLayout, warehouse: Mapping
     return out
 
 
-__all__ = ["EXPORT_NAMES", "JobLayout", "check_delivery", "contract_validation_run", "full_run", "full_run_from_csv",
+__all__ = ["EXPORT_NAMES", "Delivery", "JobLayout", "check_deliveries", "check_delivery", "contract_validation_run", "full_run", "full_run_from_csv",
            "health_failures", "incremental_run", "issue_history", "kpi_tables", "load_report", "read_export",
            "refresh_kpis", "schema_of", "write_kpi_exports"]
