@@ -166,3 +166,27 @@ def test_half_up_ratio_is_exact(spark):
         for r in df.select("n", "d", half_up_ratio(F.col("n"), F.col("d"), 4).alias("q")).collect():
             expected = None if r.d == 0 else (r.n / r.d).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
             assert r.q == expected, (r.n, r.d)
+
+
+def test_plain_values_take_short_ways_with_equal_results(spark):
+    edges = ["", " ", "\t", "\u00a0", "\u2003", "\u3000", "\x7f", "\x00", "a", "~", "é"]
+    texts = [a + m + b for a in edges for m in ("", "x y") for b in edges]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_ws("t").alias("s")).collect()
+    assert all(r.s == py_strip(r.t) for r in rows)
+    labels = ["Portugal", "Small Business", "A B", "Small  Business", "small Business", "SMall", "Ab\n", "Ab1c"]
+    titled = spark.createDataFrame([(t,) for t in labels], "t string").select("t", title_case("t").alias("s")).collect()
+    assert all(r.s == py_title(r.t) for r in titled)
+    # Plain ISO dates are cast, and only values with odd ends are trimmed.
+    plan = spark.createDataFrame([], "t string").select(parse_date("t", stripped=True))._jdf.queryExecution().analyzed().toString()
+    assert "try_cast(t" in plan.lower()
+    trimmed = spark.createDataFrame([], "t string").select(strip_ws("t"))._jdf.queryExecution().analyzed().toString()
+    assert "CASE WHEN" in trimmed
+
+
+def test_ratio_beside_a_half_and_beyond_doubles(spark):
+    pairs = [("0.5", "1"), ("1.5", "-1"), ("0.49999999999", "1"), ("0.50000000001", "1"), ("1", "3"), ("-2", "3"),
+             ("99999999.4", "1"), ("100000000.5", "1"), ("12345678901234567.5", "1"), ("0", "7"), ("3", "0"), (None, "1")]
+    rows = spark.createDataFrame([(Decimal(n) if n else None, Decimal(d)) for n, d in pairs], "n decimal(31,11), d decimal(31,11)")
+    for (n, d), row in zip(pairs, rows.select(half_up_ratio(F.col("n"), F.col("d"), 0).alias("q")).collect(), strict=True):
+        want = (Decimal(n) / Decimal(d)).quantize(Decimal(1), ROUND_HALF_UP) if n and Decimal(d) else None
+        assert row.q == want, (n, d)
