@@ -59,6 +59,21 @@ def test_token_files_hold_the_tokenizer_ids(spark, tmp_path):
         at += row["n_tokens"]
 
 
+def test_pieces_that_differ_in_case_or_marks_are_tokenised_once():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = token_files.PieceTokenizer(file)
+
+    def same_as_whole(texts: list[str | None]) -> None:
+        ids, n = tokenizer.encode(pa.array(texts))
+        whole = [tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert ids.tolist() == [i for x in whole for i in x] and n.tolist() == [len(x) for x in whole]
+
+    same_as_whole(["Kettle kettle KETTLE kettle, kettle?! %%% end", "Kettle%%% end", None])
+    assert sorted(tokenizer.known) == ["", "%%%", ",", "?!", "end", "kettle"]
+    # Added tokens count only as they are written; marks can belong to the letter s or to a letter with an accent.
+    same_as_whole(["A <|ENDOFTEXT|> B", "A <|endoftext|> B<|endoftext|>! ", "IT'S it's' 'S s'' ", "E\u0301!! e\u0301 \u0130!? \u03a3\u03a3: \u212a= 5%% x-= a@b@ "])
+
+
 def test_join_finds_what_brute_force_finds(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 7)  # large families are compared in blocks
     rng = random.Random(3)

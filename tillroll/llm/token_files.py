@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,17 @@ from tillroll.session import new_work_dir
 SEGMENT_TOKENS = 1 << 18
 #: Distinct pieces of text whose ids a worker remembers.
 REMEMBERED = 800_000
+#: Left out are letters that a tokenizer may take apart into a letter and a mark: İ, and some from the Hebrew block on.
+_MARKS_AFTER_WORD = r"([^\PL\x{130}\x{590}-\x{10ffff}]|\pN)([!-/:;=?@]+) "
 
 
 class PieceTokenizer:
     """Tokenises texts by way of their distinct pieces between spaces and line ends.
 
     Right for tokenizers whose tokens neither contain white space nor span a word and
-    the mark after it: the ids of a text are then those of its pieces in a row, and
-    each distinct piece is given to the tokenizers library once.
+    the marks after it: the ids of a text are then those of its pieces in a row, and
+    each distinct piece is given to the tokenizers library once.  If the tokenizer lowers
+    letters itself, pieces that differ only in the case of A-Z count as one.
     """
 
     def __init__(self, file: str) -> None:
@@ -45,6 +49,10 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        # Found in a text before its letters are lowered.
+        self.added = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -61,15 +69,21 @@ class PieceTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row (null: none), and the number of ids of each."""
         flat = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
-        flat = pc.replace_substring_regex(flat, r"([\pL\pN])([.,]) ", r"\1 \2 ")  # one piece for "word", "word," and "word."
+        if self.lowers:
+            lowered = pc.ascii_lower(flat)
+            if not any(pc.any(pc.match_substring(lowered, token)).as_py() for token in self.added):
+                flat = lowered
+        flat = pc.replace_substring_regex(flat, _MARKS_AFTER_WORD, r"\1 \2 ")  # one piece for "word", "word," and "word?!"
         pieces = pc.split_pattern(flat, " ")
         coded = pc.list_flatten(pieces).dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) + len(distinct) > REMEMBERED:
             self._forget()
-        if new := [p for p in distinct if p not in self.known]:
-            self._learn(new)
-        which = np.array([self.known[p] for p in distinct], np.int64)[coded.indices.to_numpy()]
+        places = [self.known.get(p, -1) for p in distinct]
+        if -1 in places:
+            self._learn([p for p, place in zip(distinct, places, strict=True) if place < 0])
+            places = [self.known[p] for p in distinct]
+        which = np.array(places, np.int64)[coded.indices.to_numpy()]
         counts = self.ends[which + 1] - self.ends[which]
         total = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[np.arange(total[-1]) + np.repeat(self.ends[which] - total[:-1], counts)]
